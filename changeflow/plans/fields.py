@@ -11,7 +11,8 @@ from changeflow.session import utc_query
 
 from changeflow.functions.encode import envelope_descriptor, envelope_value, image_struct
 from changeflow.functions.scalars import json_int
-from changeflow.plans.common import CUSTOMERS_TOPIC, events, unique_events
+from changeflow.functions.envelope import change_events
+from changeflow.plans.common import CUSTOMERS_TOPIC, events, records, unique_events
 from changeflow.schemas import CUSTOMER_COLUMNS, CUSTOMER_ROW, OPERATION_KIND, REQUIRED_COLUMNS
 
 _RECORD = ["topic", "partition", "offset"]
@@ -33,10 +34,9 @@ def _image_columns(image: str, columns: Sequence[str]) -> list:
     return cols
 
 
-@utc_query
-def parse_row_images(spark: SparkSession, base: str, topic: str = CUSTOMERS_TOPIC) -> DataFrame:
-    """Typed old and new customer rows for every change-event record, with the kind of change."""
-    ev = events(spark, base, [topic], images=True, source=False)
+def customer_row_images(records: DataFrame) -> DataFrame:
+    """Typed old and new customer rows of change-event records, with the kind of change."""
+    ev = change_events(records, images=True, source=False)
     return ev.select(
         *_RECORD,
         "op",
@@ -47,6 +47,12 @@ def parse_row_images(spark: SparkSession, base: str, topic: str = CUSTOMERS_TOPI
     )
 
 
+@utc_query
+def parse_row_images(spark: SparkSession, base: str, topic: str = CUSTOMERS_TOPIC) -> DataFrame:
+    """Typed old and new customer rows for every change-event record, with the kind of change."""
+    return customer_row_images(records(spark, base, [topic]))
+
+
 @utc_query
 def parse_source_metadata(spark: SparkSession, base: str) -> DataFrame:
     """Origin table, log position, transaction and snapshot marker of every change-event record."""
