@@ -69,8 +69,8 @@ def insert_rows(records: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     text = F.col("value").cast("string")
     shaped = records.select(
         *keep,
-        F.from_json(text, envelope_schema(images=False, source=False, transaction=False),
-                    {"columnNameOfCorruptRecord": CORRUPT_COLUMN}).alias("j"),
+        parse_once(F.from_json(text, envelope_schema(images=False, source=False, transaction=False),
+                               {"columnNameOfCorruptRecord": CORRUPT_COLUMN})).alias("j"),
         text.alias("_text"),
     )
     valid = F.col(f"j.{CORRUPT_COLUMN}").isNull() | F.try_parse_json("_text").isNotNull()
@@ -88,6 +88,17 @@ STATUS_TOMBSTONE = "tombstone"
 QUARANTINE_REASONS = ["not_json", "no_payload", "no_op", "bad_op", "bad_ts"]
 
 
+def parse_once(parsed: Column) -> Column:
+    """Evaluate a parse expression once per row, as a one-element generator.
+
+    Filters on the parsed fields would otherwise be pushed below the
+    projection and re-run the parser in the filter and again in the
+    projection; a generator's output cannot be pushed through, so each value
+    is parsed exactly once.
+    """
+    return F.explode(F.array(parsed))
+
+
 def is_change_topic(topic: Column, prefix: str = "shopdb") -> Column:
     """A change topic is ``<prefix>.<schema>.<table>``; markers and heartbeats are not."""
     return topic.rlike("^" + prefix.replace(".", r"\.") + r"\.[^.]+\.[^.]+$")
@@ -128,7 +139,7 @@ def decode_records(
         utf8_text(F.col("key")).alias("key"),
         F.col("value").isNull().alias("_tomb"),
         F.is_valid_utf8(F.col("value")).alias("_utf8"),
-        parsed.alias("j"),
+        parse_once(parsed).alias("j"),
         text.alias("_text"),
     ]
     if digest:

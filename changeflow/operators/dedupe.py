@@ -37,8 +37,14 @@ def distinct_events(decoded: DataFrame, columns: Sequence[str], extra: Sequence
     columns.
     """
     keep = [c for c in columns if c not in EVENT_ID]
-    return decoded.groupBy(*EVENT_ID).agg(
-        *[F.any_value(c).alias(c) for c in keep],
-        F.count(F.lit(1)).alias("copies"),
-        *extra,
+    # Decoded columns are functions of the value bytes, so grouping on them too
+    # leaves the groups unchanged and keeps a hash aggregation with only fixed
+    # width buffers. Maps cannot be grouping keys; their entry arrays can.
+    types = dict(decoded.dtypes)
+    maps = {c for c in keep if types[c].startswith("map")}
+    keys = [F.map_entries(c).alias(c) if c in maps else F.col(c) for c in keep]
+    grouped = decoded.groupBy(*EVENT_ID, *keys).agg(F.count(F.lit(1)).alias("copies"), *extra)
+    return grouped.select(
+        *EVENT_ID, *[F.map_from_entries(c).alias(c) if c in maps else F.col(c) for c in keep],
+        "copies", *[c for c in grouped.columns if c not in EVENT_ID and c not in keep and c != "copies"],
     )
