@@ -18,10 +18,24 @@ HEARTBEAT_TOPIC = "__heartbeat.shopdb"
 TRANSACTION_TOPIC = "shopdb.transaction"
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Give CPU-heavy decoding at least one task per core.
+
+    A large log is read as many more scan tasks than there are cores, and
+    this returns it unchanged. A log stored in a few large row groups would
+    leave the JSON parse on a few cores; only then are the records hashed on
+    their ``(topic, partition, offset)`` into one partition per core.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores, "topic", "partition", "offset")
+
+
 def records(spark: SparkSession, base: str, topics: Sequence[str] | None = None) -> DataFrame:
     """The change log under ``base``, limited to ``topics`` (a filter the Parquet scan prunes on)."""
     df = change_records(spark, base)
-    return df.where(F.col("topic").isin(*topics)) if topics else df
+    return spread(df.where(F.col("topic").isin(*topics)) if topics else df)
 
 
 def events(spark: SparkSession, base: str, topics: Sequence[str] | None = None, **decode) -> DataFrame:
