@@ -93,11 +93,16 @@ def key_lineage(spark: SparkSession, base: str, max_rounds: int = 64) -> DataFra
     shared folder to keep the plan short.
     """
     ev = events(spark, base, [CUSTOMERS_TOPIC], images=True, source=True)
+    return follow_moves(ev, max_rounds)
+
+
+def follow_moves(ev: DataFrame, max_rounds: int = 64) -> DataFrame:
+    """Final id and hop count of every moved row id, from decoded change events (see :func:`key_lineage`)."""
+    spark = ev.sparkSession
     ev = ev.select(image_id(F.col("before")).alias("src"), image_id(F.col("after")).alias("dst"), "lsn")
     moves = ev.where(F.col("src").isNotNull() & F.col("dst").isNotNull() & (F.col("src") != F.col("dst")))
     edges = moves.groupBy("src").agg(F.max_by("dst", F.struct("lsn", "dst")).alias("dst"))
     shared_dir(spark)
-    bound = None
     state = edges.select(F.col("src").alias("id"), F.col("dst").alias("ptr"), F.lit(1).alias("hops"))
     domain = edges.select(F.col("src").alias("_k"))
     state = state.join(domain, state.ptr == domain._k, "left").select(
