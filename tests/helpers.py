@@ -6,7 +6,6 @@ import datetime as dt
 import json
 import math
 
-from pyspark.sql import types as T
 
 from changeflow.schemas import RECORD_SCHEMA
 

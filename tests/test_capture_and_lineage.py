@@ -3,7 +3,6 @@
 import os
 
 import duckdb
-from pyspark.sql import functions as F
 
 from changeflow.functions.envelope import change_events
 from changeflow.plans.replicas import follow_moves

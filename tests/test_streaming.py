@@ -1,6 +1,5 @@
 """Streaming behaviour: watermark, late rows and restart; micro-batch splits; encode/decode round trip."""
 
-import datetime as dt
 import json
 import os
 
@@ -14,7 +13,7 @@ from changeflow.plans.replicas import current_state_replica
 from changeflow.sources.records import change_stream_source
 from changeflow.streaming import pipelines as P
 from changeflow.streaming.sinks import DocumentTarget, read_documents, run_to_completion
-from helpers import EPOCH, normalised, record, records_df
+from helpers import EPOCH, normalised, record
 
 ONCE = {"availableNow": True}
 SCHEMA = "_id string, window struct<start: timestamp, end: timestamp>, count bigint"
