@@ -24,8 +24,20 @@ EVENT_ID = ["topic", "key_bytes", "value_digest"]
 
 
 def distinct_records(df: DataFrame) -> DataFrame:
-    """One row per ``(topic, partition, offset)``; repeated rows are identical."""
-    return df.dropDuplicates(RECORD_ID)
+    """One row per ``(topic, partition, offset)``; repeated rows are identical.
+
+    Apply it to a narrow projection (after decoding), not to raw records:
+    repeated rows decode identically, and the shuffle then moves a few columns
+    instead of whole envelopes. Rows are grouped on all their columns, which
+    for copies is the same as grouping on the record id and keeps a hash
+    aggregation; map columns are grouped by their entries.
+    """
+    types = dict(df.dtypes)
+    maps = {c for c in df.columns if types[c].startswith("map")}
+    if not maps:
+        return df.distinct()
+    keyed = df.select(*[F.map_entries(c).alias(c) if c in maps else F.col(c) for c in df.columns]).distinct()
+    return keyed.select(*[F.map_from_entries(c).alias(c) if c in maps else F.col(c) for c in df.columns])
 
 
 def distinct_events(decoded: DataFrame, columns: Sequence[str], extra: Sequence = ()) -> DataFrame:

@@ -85,7 +85,8 @@ def encode_customer_events(rows: DataFrame, topic: str = CUSTOMERS_TOPIC) -> Dat
         F.col("ts_ms").cast("bigint").alias("ts_ms"),
         F.lit(None).cast("struct<id:string,total_order:bigint,data_collection_order:bigint>").alias("transaction"),
     )
-    key = F.to_json(F.struct(F.coalesce(F.col("after_id"), F.col("before_id")).alias("id")))
+    key = F.to_json(F.struct(F.coalesce(F.col("after_id"), F.col("before_id")).alias("id")),
+                    {"ignoreNullFields": "false"})
     return rows.select(*[c for c in _RECORD if c in rows.columns], key.alias("key"),
                        envelope_value(descriptor, payload).alias("value"))
 
