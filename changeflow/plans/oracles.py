@@ -16,10 +16,12 @@ def oracle_queries() -> dict[str, str]:
     """Query name -> DuckDB SQL, one per ``sql/<name>.sql`` file."""
     events = (SQL_DIR / "_change_events.sql").read_text()
     field_changes = (SQL_DIR / "_field_changes.sql").read_text().replace("{change_events}", events)
+    customer_effects = (SQL_DIR / "_customer_effects.sql").read_text().replace("{change_events}", events)
     out = {}
     for path in sorted(SQL_DIR.glob("*.sql")):
         if path.name.startswith("_"):
             continue
-        sql = path.read_text().replace("{field_changes}", field_changes).replace("{change_events}", events)
+        sql = (path.read_text().replace("{field_changes}", field_changes)
+               .replace("{customer_effects}", customer_effects).replace("{change_events}", events))
         out[path.stem] = sql
     return out
