@@ -18,12 +18,14 @@ def oracle_queries() -> dict[str, str]:
     field_changes = (SQL_DIR / "_field_changes.sql").read_text().replace("{change_events}", events)
     customer_effects = (SQL_DIR / "_customer_effects.sql").read_text().replace("{change_events}", events)
     inserts = (SQL_DIR / "_inserts.sql").read_text().replace("{change_events}", events)
+    decoded = (SQL_DIR / "_decoded_events.sql").read_text().replace("{change_events}", events)
     out = {}
     for path in sorted(SQL_DIR.glob("*.sql")):
         if path.name.startswith("_"):
             continue
         sql = (path.read_text().replace("{field_changes}", field_changes)
                .replace("{customer_effects}", customer_effects).replace("{inserts}", inserts)
+               .replace("{decoded_events}", decoded)
                .replace("{change_events}", events))
         out[path.stem] = sql
     return out
