@@ -74,10 +74,10 @@ def insert_rows(records: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
         text.alias("_text"),
     )
     valid = F.col(f"j.{CORRUPT_COLUMN}").isNull() | F.try_parse_json("_text").isNotNull()
-    rows = shaped.where(valid & (F.col("j.payload.op") == "c")).select(
+    fields = shaped.where(valid).select(
         *keep, F.col("j.payload.op").alias("op"), F.col("j.payload.ts_ms").alias("ts_ms")
     )
-    return event_time(rows)
+    return event_time(fields.where(F.col("op").isin("c")))
 
 
 # ---------------------------------------------------------------------------

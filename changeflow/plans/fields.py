@@ -12,6 +12,8 @@ from changeflow.session import utc_query
 from changeflow.functions.encode import envelope_descriptor, envelope_value, image_struct
 from changeflow.functions.scalars import json_int
 from changeflow.functions.envelope import change_events
+from changeflow.operators.transforms import filter_schemas as keep_schemas
+from changeflow.operators.transforms import route_topic as routed
 from changeflow.plans.common import CUSTOMERS_TOPIC, events, records, unique_events
 from changeflow.schemas import CUSTOMER_COLUMNS, CUSTOMER_ROW, OPERATION_KIND, REQUIRED_COLUMNS
 
@@ -102,18 +104,14 @@ def encode_envelope(spark: SparkSession, base: str) -> DataFrame:
 def filter_schemas(spark: SparkSession, base: str, include: Sequence[str] = ("inventory",)) -> DataFrame:
     """Change-event records whose origin schema is exactly one of ``include``."""
     ev = events(spark, base, images=False)
-    kept = ev.where(F.col("schema_name").isin(*include)) if include else ev.where(F.lit(False))
-    return kept.select(*_RECORD, "schema_name", "table_name", "op")
+    return keep_schemas(ev, include).select(*_RECORD, "schema_name", "table_name", "op")
 
 
 @utc_query
 def route_topic(spark: SparkSession, base: str, prefix: str = "shopdb") -> DataFrame:
     """Each change event's topic as ``prefix.schema.table``, and whether it matches the record's topic."""
-    ev = events(spark, base, images=False)
-    routed = F.concat(F.lit(prefix + "."), F.col("schema_name"), F.lit("."), F.col("table_name"))
-    return ev.select(*_RECORD, routed.alias("routed_topic")).withColumn(
-        "matches", F.col("routed_topic") == F.col("topic")
-    )
+    ev = routed(events(spark, base, images=False), prefix)
+    return ev.select(*_RECORD, "routed_topic", (F.col("routed_topic") == F.col("topic")).alias("matches"))
 
 
 def _field_changes(spark: SparkSession, base: str) -> DataFrame:

@@ -94,3 +94,28 @@ def test_golden_pair(spark):
     dec = {r.op: r for r in decode_records(df).collect()}
     assert dec["u"].before["email"] == "robin@example.com" and dec["u"].after["email"] == "robin@example.org"
     assert dec["c"].before is None and dec["c"].lsn == 34487408 and dec["u"].tx_id == 768
+
+
+def test_reference_job_chain_step_by_step(spark):
+    """The console job's chain, step by step: bytes to text, payload, fields, time, insert filter."""
+    from changeflow.functions.envelope import decode_record, event_time, extract_fields, unwrap_payload
+    from changeflow.operators.transforms import filter_operation, project_rename, shape_document
+
+    df = records_df(spark, [record(INSERT, offset=0), record(UPDATE, offset=1), record(None, offset=2)])
+    text = project_rename(decode_record(df), ["value"], ["value"])
+    fields = extract_fields(unwrap_payload(text))
+    rows = filter_operation(event_time(fields)).collect()
+    assert [(r.op, r.ts_ms, r.ts_s) for r in rows] == [
+        ("c", "1705611172913", dt.datetime(2024, 1, 18, 20, 52, 52, 913000))
+    ]
+    docs = shape_document(filter_operation(event_time(fields))).collect()
+    assert [tuple(d) for d in docs] == [(dt.datetime(2024, 1, 18, 20, 52, 52, 913000),)]
+
+
+def test_typed_images_follow_the_row_schema(spark):
+    from changeflow.operators.transforms import typed_images
+    from changeflow.schemas import CUSTOMER_ROW
+
+    df = records_df(spark, [record(UPDATE)])
+    ev = typed_images(decode_records(df), CUSTOMER_ROW).first()
+    assert ev.before.id == 1005 and ev.after.email == "robin@example.org" and ev.after.phone is None
