@@ -12,7 +12,9 @@ from changeflow.operators.sequence import with_previous, with_prior_max
 from changeflow.operators.topk import top_k
 from changeflow.operators.windows import count_by_window, flatten_window
 from changeflow.operators.dedupe import distinct_records
-from changeflow.plans.common import CUSTOMERS_TOPIC, events, owner_id, unique_events
+from changeflow.functions.envelope import change_events
+from changeflow.operators.dedupe import distinct_events
+from changeflow.plans.common import CUSTOMERS_TOPIC, events, owner_id, records, unique_events
 
 _ORIGIN = ["schema_name", "table_name"]
 HOUR_MS = 3_600_000
@@ -163,9 +165,17 @@ def snapshot_phase_summary(spark: SparkSession, base: str) -> DataFrame:
 
 @utc_query
 def key_history(spark: SparkSession, base: str, id: int = 77, topic: str = CUSTOMERS_TOPIC) -> DataFrame:
-    """Every distinct change event of one row id, for support and debugging."""
-    ev = unique_events(
-        spark, base, ["op", "lsn", "source_ts", "event_ms", "before", "after"], topics=[topic], images=True
+    """Every distinct change event of one row id, for support and debugging.
+
+    An image holding the id as a JSON integer (or digit string) contains its
+    digits, so records without them are dropped by a byte search before any
+    JSON is parsed; on a large log that skips the parse for almost every record.
+    """
+    recs = records(spark, base, [topic])
+    recs = recs.where(F.col("value").cast("string").contains(str(int(id))))
+    ev = distinct_events(
+        change_events(recs, images=True, source=True, digest=True),
+        ["op", "lsn", "source_ts", "event_ms", "before", "after"],
     )
     hit = (image_id(F.col("before")) == F.lit(id)) | (image_id(F.col("after")) == F.lit(id))
     return ev.where(F.coalesce(hit, F.lit(False))).select(

@@ -13,7 +13,9 @@ from changeflow.operators.sequence import with_prior_max
 from changeflow.operators.windows import count_by_window, flatten_window
 from changeflow.plans.common import CUSTOMERS_TOPIC, records
 
-HOUR_MS = 3_600_000
+# The arrival order is one sequence over the whole topic, so the bucket width
+# alone bounds the rows one task sorts: a minute of arrivals per bucket.
+ARRIVAL_WIDTH_MS = 60_000
 
 
 @utc_query
@@ -53,7 +55,7 @@ def late_insert_drops(
     rows = distinct_records(rows.where(F.col("ts_s").isNotNull()))
     rows = rows.withColumn("_arrival_ms", F.unix_millis("timestamp")).withColumn("_event_ms", F.unix_millis("ts_s"))
     seen = with_prior_max(
-        rows, [], ["_arrival_ms", "partition", "offset"], "_event_ms", "_max_before", width=HOUR_MS
+        rows, [], ["_arrival_ms", "partition", "offset"], "_event_ms", "_max_before", width=ARRIVAL_WIDTH_MS
     )
     start = F.col("_event_ms") - F.pmod(F.col("_event_ms"), F.lit(size_ms))
     late = seen.withColumn("_start", start).withColumn("_watermark", F.col("_max_before") - delay_ms)
