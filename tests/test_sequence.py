@@ -2,7 +2,7 @@
 
 import random
 
-from changeflow.operators.sequence import with_previous, with_prior_max
+from changeflow.operators.sequence import with_neighbours, with_previous, with_prior_max
 from changeflow.operators.topk import top_k
 from pyspark.sql import functions as F
 
@@ -40,6 +40,15 @@ def test_previous_and_next_match_brute_force(spark):
         assert {r.i: r.next_v for r in nxt.collect()} == brute_previous(rows, reverse=True)
 
 
+def test_neighbours_match_brute_force(spark):
+    rows = sample_rows()
+    df = spark.createDataFrame(rows, "k int, o long, i long, v int")
+    for width in (1, 97, 100_000):
+        got = with_neighbours(df, ["k"], ["o", "i"], ["v"], ["v"], width=width).collect()
+        assert {r.i: r.prev_v for r in got} == brute_previous(rows)
+        assert {r.i: r.next_v for r in got} == brute_previous(rows, reverse=True)
+
+
 def test_prior_max_matches_brute_force(spark):
     rows = sample_rows()
     df = spark.createDataFrame(rows, "k int, o long, i long, v int")
