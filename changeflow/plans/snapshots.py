@@ -30,6 +30,9 @@ TABLES = {
     "stock": ("stock_snapshots", STOCK_KEY, STOCK_VALUES, STOCK_ROW),
 }
 
+# Which source table each table of copies was taken from: (schema, table).
+COPIED_FROM = {("inventory", "customers"): "customers", ("inventory", "stock"): "stock"}
+
 
 @utc_query
 def version_rows(spark: SparkSession, base: str, table: str, version: int) -> DataFrame:
@@ -206,11 +209,12 @@ def capture_to_topics(
     """
     # The catalog of captured tables holds one row per table.
     catalog = read_table(spark, base, "captured_tables").where(F.col("schema_name").isin(*include))
-    targets = {r["table_name"]: (r["topic"], r["schema_name"], list(r["key_columns"]))
-               for r in catalog.select("table_name", "topic", "schema_name", "key_columns").collect()}
+    targets = [(r["schema_name"], r["table_name"], r["topic"], list(r["key_columns"]))
+               for r in catalog.select("schema_name", "table_name", "topic", "key_columns").collect()]
     parts = []
-    for table, (topic, schema_name, key_columns) in targets.items():
-        if table not in TABLES:
+    for schema_name, table_name, topic, key_columns in sorted(targets):
+        table = COPIED_FROM.get((schema_name, table_name))
+        if table is None:
             continue
         source = TABLES[table][0]
         versions = [r[0] for r in read_table(spark, base, source).select("version").distinct().orderBy("version").collect()]
