@@ -98,3 +98,31 @@ def test_heavy_keys_meet_the_share_bounds(spark, sf001):
             assert abs(got[(s, t, k)] - n) <= 0.05 * n
         if share < 0.005:
             assert (s, t, k) not in got
+
+
+def test_capture_to_topics_publishes_reads_then_changes(spark, sf001):
+    import json
+
+    from changeflow.plans.snapshots import capture_changes, capture_to_topics, snapshot_reads
+
+    out = capture_to_topics(spark, sf001).collect()
+    by_topic = {}
+    for r in out:
+        by_topic.setdefault(r.topic, []).append(r)
+    assert set(by_topic) == {"shopdb.inventory.customers", "shopdb.inventory.stock"}
+    for topic, table in (("shopdb.inventory.customers", "customers"), ("shopdb.inventory.stock", "stock")):
+        rows = by_topic[topic]
+        want = snapshot_reads(spark, sf001, table, 1).count() + sum(
+            capture_changes(spark, sf001, table, a, b).count() for a, b in ((1, 2), (2, 3)))
+        assert len(rows) == want
+        first_change = min(r.ts_ms for r in rows if r.op != "r")
+        assert max(r.ts_ms for r in rows if r.op == "r") < first_change
+        for r in rows:
+            payload = json.loads(r.value)["payload"]
+            assert payload["op"] == r.op and payload["ts_ms"] == r.ts_ms
+            assert payload["source"]["table"] == table
+            image = payload["after"] if r.op != "d" else payload["before"]
+            key = json.loads(r.key)
+            assert all(image[k] == v for k, v in key.items())
+        if table == "stock":
+            assert list(json.loads(rows[0].key)) == ["warehouse_id", "product_id"]
