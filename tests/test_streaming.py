@@ -77,11 +77,12 @@ def split_log(spark, base, folder, parts=5):
 def test_incremental_merge_equals_batch_replica(spark, sf001, workdir):
     src = split_log(spark, sf001, os.path.join(workdir, "log"))
     replica, checkpoint = os.path.join(workdir, "replica"), os.path.join(workdir, "checkpoint")
-    stream = change_stream_source(spark, src, maxFilesPerTrigger=2, recursiveFileLookup="true")
-    run_to_completion(P.incremental_replica_merge(stream, replica, checkpoint, trigger=ONCE))
+    stream = change_stream_source(spark, src, maxFilesPerTrigger=1, recursiveFileLookup="true")
+    run_to_completion(P.incremental_replica_merge(stream, replica, checkpoint, compact_every=2, trigger=ONCE))
     # Running again from the same checkpoint finds nothing new and changes nothing.
-    stream = change_stream_source(spark, src, maxFilesPerTrigger=2, recursiveFileLookup="true")
-    run_to_completion(P.incremental_replica_merge(stream, replica, checkpoint, trigger=ONCE))
+    stream = change_stream_source(spark, src, maxFilesPerTrigger=1, recursiveFileLookup="true")
+    run_to_completion(P.incremental_replica_merge(stream, replica, checkpoint, compact_every=2, trigger=ONCE))
+    assert os.path.isdir(os.path.join(replica, "base")) and os.path.isdir(os.path.join(replica, "log"))
     got = P.read_replica(spark, replica).collect()
     assert normalised(got) == normalised(current_state_replica(spark, sf001).collect())
 
