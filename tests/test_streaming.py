@@ -108,3 +108,18 @@ def test_key_json_keeps_column_order(spark):
     df = spark.createDataFrame([(2, 7)], "warehouse_id int, product_id long")
     assert df.select(key_json(["warehouse_id", "product_id"]).alias("k")).first().k == \
         '{"warehouse_id":2,"product_id":7}'
+
+
+def test_streaming_dedupe_passes_each_event_once(spark, sf001, workdir):
+    from changeflow.plans.replicas import dedupe_redeliveries
+
+    stream = change_stream_source(spark, sf001, files="change_records.parquet")
+    out, checkpoint = os.path.join(workdir, "events"), os.path.join(workdir, "checkpoint")
+    run_to_completion(P.streaming_dedupe(stream, out, checkpoint, trigger=ONCE))
+    kept = spark.read.parquet(out)
+    batch = dedupe_redeliveries(spark, sf001)
+    assert kept.count() == batch.count()
+    firsts = {(r.topic, r.partition, r.offset) for r in batch.collect()}
+    # Each kept row is one copy of its event; copies in one micro-batch may be any of them.
+    assert kept.select("topic", "partition", "offset").distinct().count() == kept.count()
+    assert len(firsts) == kept.count()
