@@ -96,7 +96,7 @@ def test_golden_pair(spark):
     assert dec["c"].before is None and dec["c"].lsn == 34487408 and dec["u"].tx_id == 768
 
 
-def test_reference_job_chain_step_by_step(spark):
+def test_console_job_chain_step_by_step(spark):
     """The console job's chain, step by step: bytes to text, payload, fields, time, insert filter."""
     from changeflow.functions.envelope import decode_record, event_time, extract_fields, unwrap_payload
     from changeflow.operators.transforms import filter_operation, project_rename, shape_document
