@@ -123,3 +123,16 @@ def test_streaming_dedupe_passes_each_event_once(spark, sf001, workdir):
     # Each kept row is one copy of its event; copies in one micro-batch may be any of them.
     assert kept.select("topic", "partition", "offset").distinct().count() == kept.count()
     assert len(firsts) == kept.count()
+
+
+def test_streaming_decoder_quarantines_what_the_batch_check_finds(spark, sf001, workdir):
+    from changeflow.plans.quality import quarantine_bad_records
+
+    stream = change_stream_source(spark, sf001, files="change_records.parquet")
+    events, bad = os.path.join(workdir, "events"), os.path.join(workdir, "quarantine")
+    q1, q2 = P.decode_change_events(stream, events, bad, os.path.join(workdir, "checkpoint"), trigger=ONCE)
+    run_to_completion(q1)
+    run_to_completion(q2)
+    got = spark.read.parquet(bad).select("topic", "partition", "offset", "reason", "value").collect()
+    assert normalised(got) == normalised(quarantine_bad_records(spark, sf001).collect())
+    assert "source_date" in spark.read.parquet(events).columns
