@@ -136,3 +136,14 @@ def test_streaming_decoder_quarantines_what_the_batch_check_finds(spark, sf001,
     got = spark.read.parquet(bad).select("topic", "partition", "offset", "reason", "value").collect()
     assert normalised(got) == normalised(quarantine_bad_records(spark, sf001).collect())
     assert "source_date" in spark.read.parquet(events).columns
+
+
+def test_upserted_window_counts_equal_batch_counts_for_any_split(spark, sf001, workdir):
+    from changeflow.plans.inserts import insert_counts_batch
+
+    src = split_log(spark, sf001, os.path.join(workdir, "log"))
+    store, checkpoint = os.path.join(workdir, "store"), os.path.join(workdir, "checkpoint")
+    stream = change_stream_source(spark, src, maxFilesPerTrigger=1, recursiveFileLookup="true")
+    run_to_completion(P.window_counts_upsert(stream, store, checkpoint, trigger=ONCE))
+    got = P.read_upserted_counts(spark, store).collect()
+    assert normalised(got) == normalised(insert_counts_batch(spark, sf001).collect())
