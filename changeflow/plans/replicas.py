@@ -259,4 +259,4 @@ def compact_topic(spark: SparkSession, base: str) -> DataFrame:
 
 def write_compacted(compacted: DataFrame, path: str) -> None:
     """Store a compacted log as a new table, partitioned by topic."""
-    compacted.write.mode("overwrite").partitionBy("topic").parquet(path)
+    compacted.hint("rebalance", "topic").write.mode("overwrite").partitionBy("topic").parquet(path)

@@ -183,8 +183,12 @@ def _envelope(table: str, topic: str, events: DataFrame, schema_name: str = "inv
 
 
 def publish(records: DataFrame, root: str) -> None:
-    """Append encoded records to the change-log folder under ``root``, one sub-folder per topic."""
-    records.write.mode("append").partitionBy("topic").parquet(root)
+    """Append encoded records to the change-log folder under ``root``, one sub-folder per topic.
+
+    Rebalancing on the topic merges small outputs and splits a busy topic
+    across tasks before the write.
+    """
+    records.hint("rebalance", "topic").write.mode("append").partitionBy("topic").parquet(root)
 
 
 @utc_query
