@@ -130,9 +130,7 @@ def test_streaming_decoder_quarantines_what_the_batch_check_finds(spark, sf001,
 
     stream = change_stream_source(spark, sf001, files="change_records.parquet")
     events, bad = os.path.join(workdir, "events"), os.path.join(workdir, "quarantine")
-    q1, q2 = P.decode_change_events(stream, events, bad, os.path.join(workdir, "checkpoint"), trigger=ONCE)
-    run_to_completion(q1)
-    run_to_completion(q2)
+    run_to_completion(P.decode_change_events(stream, events, bad, os.path.join(workdir, "checkpoint"), trigger=ONCE))
     got = spark.read.parquet(bad).select("topic", "partition", "offset", "reason", "value").collect()
     assert normalised(got) == normalised(quarantine_bad_records(spark, sf001).collect())
     assert "source_date" in spark.read.parquet(events).columns
