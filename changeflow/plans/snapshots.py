@@ -234,5 +234,7 @@ def capture_to_topics(
     for p in parts[1:]:
         out = out.unionByName(p)
     root = root or run_dir(spark, "capture")
-    out.orderBy("topic", "ts_ms").write.mode("append").partitionBy("topic").parquet(root)
+    # All events of one copy share its time, so the key is part of the sort:
+    # range partitioning can then split a large snapshot read across tasks.
+    out.orderBy("topic", "ts_ms", "key").write.mode("append").partitionBy("topic").parquet(root)
     return spark.read.parquet(root).select("topic", "key", "op", "ts_ms", "value")
