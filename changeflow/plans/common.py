@@ -26,8 +26,12 @@ def spread(df: DataFrame) -> DataFrame:
     leave the JSON parse on a few cores; only then are the records hashed on
     their ``(topic, partition, offset)`` into one partition per core.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        tasks = df.rdd.getNumPartitions()
+    except Exception:  # sessions without an RDD view (e.g. Spark Connect): leave the plan as it is
+        return df
+    if tasks >= cores:
         return df
     return df.repartition(cores, "topic", "partition", "offset")
 

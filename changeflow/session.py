@@ -22,7 +22,10 @@ def shared_dir(spark: SparkSession) -> str:
     when nothing is configured, as in a local test session, a fresh temporary
     folder is made and registered so later calls agree.
     """
-    sc = spark.sparkContext
+    try:
+        sc = spark.sparkContext
+    except Exception:  # sessions without a SparkContext (e.g. Spark Connect) name the folder in their conf
+        return spark.conf.get("spark.checkpoint.dir").rstrip("/")
     current = sc.getCheckpointDir()
     if current:
         return current.rstrip("/")
