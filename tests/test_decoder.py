@@ -119,3 +119,13 @@ def test_typed_images_follow_the_row_schema(spark):
     df = records_df(spark, [record(UPDATE)])
     ev = typed_images(decode_records(df), CUSTOMER_ROW).first()
     assert ev.before.id == 1005 and ev.after.email == "robin@example.org" and ev.after.phone is None
+
+
+def test_tumbling_window_bounds(spark):
+    from changeflow.operators.windows import tumbling_window
+
+    times = [-1, 0, 9999, 10000, 19999, 20000]
+    df = spark.createDataFrame([(t,) for t in times], "ms long").selectExpr("timestamp_millis(ms) AS ts_s", "ms")
+    got = {r.ms: int(r.window.start.replace(tzinfo=dt.timezone.utc).timestamp() * 1000)
+           for r in tumbling_window(df).collect()}
+    assert got == {-1: -10000, 0: 0, 9999: 0, 10000: 10000, 19999: 10000, 20000: 20000}
