@@ -56,14 +56,17 @@ def test_watermark_late_rows_and_restart(spark, workdir):
     assert windows(spark, target) == [(0, 3), (10, 2), (20, 1), (40, 1), (50, 2)]
 
 
-def split_log(spark, base, folder, parts=5):
-    """The customers topic of a stored log as several files, for a stream of several micro-batches."""
+def split_log(spark, base, folder, parts=5, only=None):
+    """The customers topic of a stored log as several files, for a stream of several micro-batches.
+
+    ``only`` limits which of the ``parts`` files are written now (others can follow later).
+    """
     recs = spark.read.parquet(os.path.join(base, "change_records.parquet")).where(
         F.col("topic") == "shopdb.inventory.customers"
     )
     bounds = recs.agg(F.min("timestamp"), F.max("timestamp")).first()
     span = (bounds[1] - bounds[0]) / parts
-    for i in range(parts):
+    for i in (only if only is not None else range(parts)):
         lo, hi = bounds[0] + span * i, bounds[0] + span * (i + 1)
         part = recs.where((F.col("timestamp") >= lo) & ((F.col("timestamp") < hi) | F.lit(i == parts - 1)))
         part.coalesce(1).write.parquet(os.path.join(folder, f"part-{i}"))
@@ -145,3 +148,21 @@ def test_upserted_window_counts_equal_batch_counts_for_any_split(spark, sf001, w
     run_to_completion(P.window_counts_upsert(stream, store, checkpoint, trigger=ONCE))
     got = P.read_upserted_counts(spark, store).collect()
     assert normalised(got) == normalised(insert_counts_batch(spark, sf001).collect())
+
+
+def test_restart_changes_no_closed_window_count(spark, sf001, workdir):
+    def run(name):
+        target = DocumentTarget(os.path.join(workdir, name), "db", "counts")
+        checkpoint = os.path.join(workdir, f"{name}-checkpoint")
+        stream = change_stream_source(spark, os.path.join(workdir, f"{name}-log"), maxFilesPerTrigger=1,
+                                      recursiveFileLookup="true")
+        run_to_completion(P.insert_counts_to_store(stream, target, checkpoint, trigger=ONCE))
+        return target
+
+    split_log(spark, sf001, os.path.join(workdir, "whole-log"))
+    whole = windows(spark, run("whole"))
+    split_log(spark, sf001, os.path.join(workdir, "stopped-log"), only=[0, 1])
+    run("stopped")
+    split_log(spark, sf001, os.path.join(workdir, "stopped-log"), only=[2, 3, 4])
+    stopped = windows(spark, run("stopped"))
+    assert stopped == whole and len(whole) > 0
