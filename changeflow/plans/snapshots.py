@@ -41,10 +41,10 @@ def version_rows(spark: SparkSession, base: str, table: str, version: int) -> Da
     return snaps.drop("version").distinct()
 
 
-def _version_time(spark: SparkSession, base: str, table: str, version: int) -> DataFrame:
-    """One row: the copy time of ``version`` in epoch milliseconds, keyed by ``_v``."""
+def version_time_ms(spark: SparkSession, base: str, table: str, version: int) -> int | None:
+    """The copy time of ``version`` in epoch milliseconds: one scalar, read once."""
     snaps = read_table(spark, base, table).where(F.col("version") == F.lit(version))
-    return snaps.groupBy(F.col("version").alias("_v")).agg(F.max(F.unix_millis("taken_at")).alias("ts_ms"))
+    return snaps.agg(F.max(F.unix_millis("taken_at"))).first()[0]
 
 
 def diff_versions(old: DataFrame, new: DataFrame, key: Sequence[str], values: Sequence[str]) -> DataFrame:
@@ -75,10 +75,8 @@ def capture_changes(spark: SparkSession, base: str, table: str, old: int, new: i
     diff = diff_versions(
         version_rows(spark, base, source, old), version_rows(spark, base, source, new), key, values
     ).where(F.col("op") != "same")
-    # One row per copy: a broadcast of a single row.
-    when = F.broadcast(_version_time(spark, base, source, new))
-    out = diff.withColumn("_v", F.lit(new)).join(when, "_v").drop("_v")
-    return out.select(*key, "op", *["before_" + v for v in values], *["after_" + v for v in values], "ts_ms")
+    ts_ms = F.lit(version_time_ms(spark, base, source, new)).cast("bigint").alias("ts_ms")
+    return diff.select(*key, "op", *["before_" + v for v in values], *["after_" + v for v in values], ts_ms)
 
 
 @utc_query
@@ -98,9 +96,8 @@ def snapshot_reads(spark: SparkSession, base: str, table: str, version: int) ->
     """Every distinct row of one copy as an ``r`` event (``after_*`` columns, ``ts_ms``)."""
     source, key, values, _ = TABLES[table]
     rows = version_rows(spark, base, source, version)
-    when = F.broadcast(_version_time(spark, base, source, version))
-    out = rows.withColumn("_v", F.lit(version)).join(when, "_v")
-    return out.select(*key, F.lit("r").alias("op"), *[F.col(v).alias("after_" + v) for v in values], "ts_ms")
+    ts_ms = F.lit(version_time_ms(spark, base, source, version)).cast("bigint").alias("ts_ms")
+    return rows.select(*key, F.lit("r").alias("op"), *[F.col(v).alias("after_" + v) for v in values], ts_ms)
 
 
 @utc_query
