@@ -155,7 +155,13 @@ def decode_records(
         & (~corrupt | F.try_parse_json(F.col("_text")).isNotNull())
     )
     payload = F.col("j.payload")
-    op = F.col("j.payload.op")
+    parsed_op = F.col("j.payload.op")
+    # The parser gives any JSON value as text, so a number or object op would
+    # pass as its text. Only ops that are not one of the codes (rare) are
+    # checked strictly for being JSON strings.
+    op_type = F.schema_of_variant(F.variant_get(F.try_parse_json(F.col("_text")), "$.payload.op", "variant"))
+    op_is_text = F.when(parsed_op.isin(*OPERATIONS), F.lit(True)).otherwise(op_type == "STRING")
+    op = F.when(op_is_text, parsed_op)
     ms = event_millis(F.col("j.payload.ts_ms"))
     status = (
         F.when(F.col("_tomb"), F.lit(STATUS_TOMBSTONE))

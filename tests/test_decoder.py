@@ -16,6 +16,8 @@ EDGE_CASES = [
     ('{"payload":{"op":"c","ts_ms":""}}', ("c", "", None), "bad_ts"),
     ('{"payload":{"op":"c","ts_ms":9223372036854775807}}', ("c", "9223372036854775807", None), "bad_ts"),
     ('{"payload":{"op":"C","ts_ms":1000}}', None, "bad_op"),
+    ('{"payload":{"op":5,"ts_ms":1000}}', None, "no_op"),
+    ('{"payload":{"op":{"x":"c"},"ts_ms":1000}}', None, "no_op"),
     ('{"payload":{"op":"u","ts_ms":1000}}', None, "ok"),
     ('{"op":"c","ts_ms":1000}', None, "no_payload"),
     ('{"payload":null}', None, "no_payload"),
