@@ -121,7 +121,7 @@ def _field_changes(spark: SparkSession, base: str) -> DataFrame:
     ).where((F.col("op") == "u") & F.col("before").isNotNull() & F.col("after").isNotNull())
     cols = F.array_union(F.map_keys("before"), F.map_keys("after"))
     per_col = ev.select("*", F.explode(cols).alias("column_name"))
-    old, new = F.col("before").getItem(F.col("column_name")), F.col("after").getItem(F.col("column_name"))
+    old, new = F.col("before")[F.col("column_name")], F.col("after")[F.col("column_name")]
     return ev, per_col.where(~old.eqNullSafe(new)).select(
         "schema_name", "table_name", "key", "key_bytes", "value_digest", "lsn", "column_name",
         old.alias("old_value"), new.alias("new_value"), "source_ts",
