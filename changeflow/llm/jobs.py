@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from changeflow.llm import bpe_codec, exact_dedup, packing, token_counts
+from changeflow.llm import bpe_codec, exact_dedup, ngram_join, packing, token_counts
 from changeflow.session import table_path
 
 SEQUENCE_TOKENS = 2048
@@ -76,3 +76,8 @@ def pack_documents(docs: DataFrame) -> DataFrame:
 def exact_duplicates(spark: SparkSession, base: str) -> DataFrame:
     """Which documents repeat another one's text, and which copy stays."""
     return exact_dedup.deduplicate(table(spark, base, "documents"))
+
+
+def similar_documents(spark: SparkSession, base: str) -> DataFrame:
+    """Groups of documents that share at least 80 % of their five-word shingles."""
+    return ngram_join.similar_groups(table(spark, base, "documents"))
