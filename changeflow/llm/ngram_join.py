@@ -25,6 +25,8 @@ from changeflow.llm.common import binary_array, match_ids, stored, strings, text
 from changeflow.llm.components import linked_groups
 
 SIGNATURE_BITS = 1024
+#: Shingles that one task counts at a time.
+BUCKET_SHINGLES = 2 << 20
 #: Odd multipliers that mix word hashes by their place in a shingle.
 MIX = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9], np.uint64)
 
@@ -77,13 +79,6 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80, id_column
             yield pa.RecordBatch.from_arrays([
                 rows.column(id_column), pa.array([_set_key(x) for x in sets], pa.int64()), pa.array([len(x) for x in sets], pa.int64())], [id_column, "set_key", "n"])
 
-    def shingles(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, text in text_slices(batches, text_column):
-            sets = shingle_sets(text, words)
-            flat, offsets = _flat(sets)
-            keys = np.repeat(np.array([_set_key(x) or 0 for x in sets], np.int64), np.diff(offsets))
-            yield pa.RecordBatch.from_arrays([pa.array((flat >> np.uint64(16)).view(np.int64)), pa.array(keys)], ["shingle", "set_key"])
-
     def arrays(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, text in text_slices(batches, text_column):
             sets = shingle_sets(text, words)
@@ -92,9 +87,7 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80, id_column
 
     members = stored(docs.mapInArrow(describe, T.StructType([kind, T.StructField("set_key", T.LongType()), T.StructField("n", T.LongType())])), "shingle-sets")
     sets = members.filter("n > 0").groupBy("set_key").agg(F.max("n").alias("n"), F.min(id_column).alias("first_id"))
-    # 48 bits of a shingle are enough here: a clash only keeps a set that has no partner
-    own = docs.mapInArrow(shingles, "shingle long, set_key long").groupBy("shingle").agg(F.min("set_key").alias("set_key"), F.max("set_key").alias("other"))
-    own = own.filter("set_key = other").groupBy("set_key").agg(F.count("*").alias("own"))
+    own = _own_shingles(docs, text_column, words, sets.agg(F.sum("n")).first()[0] or 0)
     sets = stored(sets.join(own, "set_key", "left").withColumn("own", F.coalesce("own", F.lit(0))), "set-sizes")
     open_sets = sets.filter(F.expr(f"100 * (n - own) >= {percent} * n"))
     texts = match_ids(docs, stored(open_sets.select(F.col("first_id").alias(id_column)).distinct(), "open-ids"), id_column, "left_semi")
@@ -108,6 +101,55 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80, id_column
         id_column, F.col("n").alias("n_shingles"), F.coalesce("component_id", F.col(id_column)).alias("component_id"))
 
 
+def _own_shingles(docs: DataFrame, text_column: str, words: int, total: int) -> DataFrame:
+    """``set_key, own``: how many shingles of a set occur in no other set.
+
+    Shingles are dealt by their leading bits into buckets of about
+    BUCKET_SHINGLES. A shingle that a slice of documents holds in several sets is
+    sent once, without a set, so a frequent one stays small. 48 bits of a
+    shingle are sent: a clash only keeps a set that has no partner.
+    """
+    buckets = total // BUCKET_SHINGLES + 1
+
+    def deal(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, text in text_slices(batches, text_column):
+            distinct = {_set_key(x): x for x in shingle_sets(text, words) if len(x)}
+            flat, offsets = _flat(list(distinct.values()))
+            owner = np.repeat(np.array(list(distinct), np.int64), np.diff(offsets))
+            order = np.argsort(flat)
+            again = np.append(False, flat[order[1:]] == flat[order[:-1]])
+            owner[order[again | np.append(again[1:], False)]] = 0
+            keep = np.ones(len(flat), bool)
+            keep[order[again]] = False
+            flat, owner = flat[keep], owner[keep]
+            bucket = ((flat >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int64)
+            order = np.argsort(bucket, kind="stable")
+            flat, owner, bucket = flat[order], owner[order], bucket[order]
+            runs = np.flatnonzero(np.append(True, (owner[1:] != owner[:-1]) | (bucket[1:] != bucket[:-1]))[: len(flat)])
+            ends = np.append(runs[1:], len(flat))
+            found, first = np.unique(bucket[runs], return_index=True)
+            first = np.append(first, len(runs))
+            bits = np.ascontiguousarray(flat >> np.uint64(16)).view(np.uint8).reshape(-1, 8)[:, :6].reshape(-1)
+            yield pa.RecordBatch.from_arrays([
+                pa.array(found), binary_array(owner[runs], first), binary_array((ends - runs).astype(np.int32), first),
+                binary_array(bits, 6 * np.append(runs, len(flat))[first])], ["bucket", "owners", "lengths", "shingles"])
+
+    def count(group: pa.Table) -> pa.Table:
+        owners, lengths, bits = (np.frombuffer(b"".join(group.column(c).to_pylist()), kind) for c, kind in (("owners", np.int64), ("lengths", np.int32), ("shingles", np.uint8)))
+        shingles = np.zeros((len(bits) // 6, 8), np.uint8)
+        shingles[:, :6] = bits.reshape(-1, 6)
+        shingles = shingles.view(np.uint64).reshape(-1)
+        order = np.argsort(shingles)
+        shingles, owner = shingles[order], np.repeat(owners, lengths)[order]
+        starts = np.flatnonzero(np.append(True, shingles[1:] != shingles[:-1]))
+        low = np.minimum.reduceat(owner, starts)
+        keys, own = np.unique(low[(low == np.maximum.reduceat(owner, starts)) & (low != 0)], return_counts=True)
+        return pa.table({"set_key": keys, "own": own.astype(np.int64)})
+
+    dealt = docs.mapInArrow(deal, "bucket long, owners binary, lengths binary, shingles binary")
+    return dealt.groupBy("bucket").applyInArrow(count, "set_key long, own long").groupBy("set_key").agg(F.sum("own").alias("own"))
+
+
 def _set_key(found: np.ndarray) -> int | None:
     return int(np.uint64(xxhash.xxh3_64_intdigest(found.tobytes())).view(np.int64)) if len(found) else None
 
