@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from changeflow.llm import bpe_codec, exact_dedup, ngram_join, packing, token_counts
+from changeflow.llm import bpe_codec, exact_dedup, ngram_join, packing, quality_rules, token_counts
 from changeflow.session import table_path
 
 SEQUENCE_TOKENS = 2048
@@ -81,3 +81,8 @@ def exact_duplicates(spark: SparkSession, base: str) -> DataFrame:
 def similar_documents(spark: SparkSession, base: str) -> DataFrame:
     """Groups of documents that share at least 80 % of their five-word shingles."""
     return ngram_join.similar_groups(table(spark, base, "documents"))
+
+
+def rule_verdicts(spark: SparkSession, base: str) -> DataFrame:
+    """Text counts of every document, and whether the quality rules keep it."""
+    return quality_rules.apply_rules(table(spark, base, "documents"), table(spark, base, "labels"))
