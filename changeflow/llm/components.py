@@ -1,9 +1,9 @@
 """Groups of linked nodes, found in distributed steps.
 
 ``linked_groups`` finds every link among nodes that share a key without
-comparing all pairs of a large group: each node is first compared with the
-smallest node under its key, which joins a group of near copies in one step;
-then only nodes whose groups still differ are compared with each other.
+comparing all pairs of a large group: a few times, each node is compared with one
+node under its key, which joins near copies to one group; then only nodes whose
+groups still differ are compared with each other.
 """
 
 from __future__ import annotations
@@ -15,6 +15,9 @@ from pyspark.sql import functions as F
 
 from changeflow.llm.common import stored
 
+#: Times that nodes are compared with one other node under their key before what is left is compared in full.
+CENTRE_ROUNDS = 2
+
 
 def connected(links: DataFrame) -> DataFrame:
     """``node, component`` for every node of the links ``a, b``; a component is named by its smallest node.
@@ -52,15 +55,24 @@ def linked_groups(shared: DataFrame, keys: list[str], verify: Callable[[DataFram
     ``verify`` takes distinct pairs ``a, b`` with a < b and returns those that
     are links. Nodes without a link are left out.
     """
-    groups = shared.groupBy(*keys).agg(F.min("node").alias("a"), F.max("node").alias("other")).filter("a < other").drop("other")
-    groups = stored(groups, "key-groups")
-    stars = stored(shared.join(groups, keys).filter("a < node").select("a", F.col("node").alias("b")).distinct(), "pairs")
-    links = stored(verify(stars), "links")
-    parts = connected(links)
-    rows = shared.join(groups.drop("a"), keys).join(parts, "node", "left").select(*keys, "node", F.coalesce("component", "node").alias("part"))
-    rows = stored(rows, "key-parts")
-    apart = rows.groupBy(*keys).agg(F.min("part").alias("x"), F.max("part").alias("y")).filter("x < y").select(*keys)
-    rows = rows.join(apart, keys, "left_semi")
+    marks = [F.bit_xor(F.xxhash64("node", F.lit(i))).alias(f"mark_{i}") for i in range(2)]
+    groups = shared.groupBy(*keys).agg(F.count("*").alias("n"), *marks).filter("n > 1")
+    # keys with the same nodes, as the shingles of one shared passage, tell the same pairs
+    rows = stored(shared.join(stored(groups.dropDuplicates(["n", "mark_0", "mark_1"]).select(*keys), "key-groups"), keys), "keyed-nodes")
+    rows, links = rows.withColumn("part", F.col("node")), None
+    for turn in range(CENTRE_ROUNDS):
+        centres = rows.groupBy(*keys).agg(F.min(F.struct(F.xxhash64("node", F.lit(turn)), F.col("node"), F.col("part"))).alias("c"))
+        pairs = rows.join(stored(centres.select(*keys, "c.node", "c.part").toDF(*keys, "centre", "centre_part"), "centres"), keys)
+        pairs = pairs.filter("part <> centre_part").select(F.least("node", "centre").alias("a"), F.greatest("node", "centre").alias("b"))
+        new = stored(verify(pairs.distinct()), "links")
+        links = new if links is None else links.unionByName(new)
+        found = connected(links)
+        parts = rows.drop("part").join(found, "node", "left").select(*keys, "node", F.coalesce("component", "node").alias("part"))
+        parts = stored(parts, "key-parts")
+        apart = parts.groupBy(*keys).agg(F.min("part").alias("x"), F.max("part").alias("y")).filter("x < y").select(*keys)
+        rows = stored(parts.join(apart, keys, "left_semi"), "key-parts")
+        if new.isEmpty():
+            break
     one, two = (rows.select(*keys, F.col("node").alias(n), F.col("part").alias(f"part_{n}")) for n in "ab")
-    rest = one.join(two, keys).filter("a < b and part_a <> part_b").select("a", "b").distinct().join(stars, ["a", "b"], "left_anti")
+    rest = one.join(two, keys).filter("a < b and part_a <> part_b").select("a", "b").distinct()
     return connected(links.unionByName(verify(stored(rest, "pairs"))))
