@@ -11,9 +11,10 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from changeflow.llm import bpe_codec, exact_dedup, ngram_join, packing, quality_rules, token_counts
+from changeflow.llm import bpe_codec, exact_dedup, language_id, ngram_join, packing, quality_classifier, quality_rules, token_counts
 from changeflow.session import table_path
 
+GOOD_SCORE = 0.3
 SEQUENCE_TOKENS = 2048
 SEQUENCE_SEGMENTS = 128
 
@@ -86,3 +87,24 @@ def similar_documents(spark: SparkSession, base: str) -> DataFrame:
 def rule_verdicts(spark: SparkSession, base: str) -> DataFrame:
     """Text counts of every document, and whether the quality rules keep it."""
     return quality_rules.apply_rules(table(spark, base, "documents"), table(spark, base, "labels"))
+
+
+def document_languages(spark: SparkSession, base: str) -> DataFrame:
+    """Language of every document, learned from two thirds of those with a known one."""
+    docs = table(spark, base, "documents")
+    apart = quality_classifier.held_out("doc_id", 3, 1)
+    found = language_id.identify(docs, language_id.train(docs.filter(~apart)))
+    return found.select("doc_id", apart.alias("held_out"), "lang_pred", "score")
+
+
+def quality_scores(spark: SparkSession, base: str) -> DataFrame:
+    """Quality score of every document, learned from four fifths of the labelled ones."""
+    return score_documents(table(spark, base, "documents"), table(spark, base, "documents"), table(spark, base, "labels"))
+
+
+def score_documents(docs: DataFrame, labelled_docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """Scores and decisions for ``docs``; a score of 0.3 or more counts as good."""
+    apart = quality_classifier.held_out("doc_id", 5, 0)
+    model = quality_classifier.train(labelled_docs, labels.filter(~apart))
+    scores = quality_classifier.score(docs, model)
+    return scores.select("doc_id", apart.alias("held_out"), "score", (F.col("score") >= GOOD_SCORE).cast("int").alias("predicted"))
