@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from changeflow.llm import bpe_codec, exact_dedup, language_id, ngram_join, packing, quality_classifier, quality_rules, token_counts
+from changeflow.llm import bpe_codec, exact_dedup, language_id, line_dedup, ngram_join, packing, personal_data, quality_classifier, quality_rules, token_counts
 from changeflow.session import table_path
 
 GOOD_SCORE = 0.3
@@ -108,3 +108,15 @@ def score_documents(docs: DataFrame, labelled_docs: DataFrame, labels: DataFrame
     model = quality_classifier.train(labelled_docs, labels.filter(~apart))
     scores = quality_classifier.score(docs, model)
     return scores.select("doc_id", apart.alias("held_out"), "score", (F.col("score") >= GOOD_SCORE).cast("int").alias("predicted"))
+
+
+def near_duplicate_lines(spark: SparkSession, base: str) -> DataFrame:
+    """Lines of every document that nearly repeat a line elsewhere."""
+    return line_dedup.repeated_lines(table(spark, base, "documents"))
+
+
+def personal_data_spans(spark: SparkSession, base: str) -> DataFrame:
+    """Where every document holds personal data, with a digest of the plain matches."""
+    found = personal_data.find(table(spark, base, "documents"))
+    counts = [f"n_{kind}" for kind in personal_data.KINDS]
+    return found.select("doc_id", *counts, F.sha2("plain", 256).alias("base_sha256"), "spans")
