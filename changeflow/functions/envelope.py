@@ -66,17 +66,11 @@ def insert_rows(records: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     whose ``op`` is exactly ``"c"``. ``ts_ms`` stays text as sent; ``ts_s`` is
     its timestamp. Repeated records each give a row.
     """
-    text = F.col("value").cast("string")
-    shaped = records.select(
-        *keep,
-        parse_once(F.from_json(text, envelope_schema(images=False, source=False, transaction=False),
-                               {"columnNameOfCorruptRecord": CORRUPT_COLUMN})).alias("j"),
-        text.alias("_text"),
-    )
-    valid = F.col(f"j.{CORRUPT_COLUMN}").isNull() | F.try_parse_json("_text").isNotNull()
-    fields = shaped.where(valid).select(
-        *keep, F.col("j.payload.op").alias("op"), F.col("j.payload.ts_ms").alias("ts_ms")
-    )
+    valid = records.where(F.is_valid_utf8(F.col("value")))
+    parsed = parse_envelope(F.col("value").cast("string"), images=False, source=False, transaction=False)
+    shaped = valid.select(*keep, parse_once(parsed).alias("_parsed")).where(F.size("_parsed") == 1)
+    payload = F.col("_parsed")[0]["payload"]
+    fields = shaped.select(*keep, payload["op"].alias("op"), payload["ts_ms"].alias("ts_ms"))
     return event_time(fields.where(F.col("op").isin("c")))
 
 
@@ -99,6 +93,40 @@ def parse_once(parsed: Column) -> Column:
     return F.explode(F.array(parsed))
 
 
+def parse_envelope(text: Column, **parts: bool) -> Column:
+    """Parse a JSON text strictly, as the elements of an array.
+
+    One envelope gives one element. Text after the value, a second value or any
+    malformed part gives null or another number of elements; so does a value
+    that is no object (see :func:`is_json`).
+    """
+    return F.from_json(_bracketed(text), f"array<{_type_text(envelope_schema(**parts))}>", _STRICT)
+
+
+def is_json(text: Column, parsed: Column) -> Column:
+    """Whether ``text`` is one valid JSON value; only what gave no envelope is looked at again."""
+    other = F.coalesce(F.size(F.from_json(_bracketed(text), "array<string>", _STRICT)) == 1, F.lit(False))
+    return F.when(parsed.isNull(), other).otherwise(F.size(parsed) == 1)
+
+
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": CORRUPT_COLUMN}
+
+
+def _bracketed(text: Column) -> Column:
+    return F.concat(F.lit("["), text, F.lit("]"))
+
+
+def _type_text(schema) -> str:
+    return schema if isinstance(schema, str) else schema.simpleString()
+
+
+def last_members(image: Column) -> Column:
+    """A row image in which a repeated member name keeps its last value only."""
+    names, entries = F.map_keys(image), F.map_entries(image)
+    last = F.filter(entries, lambda e, i: ~F.exists(F.slice(entries, i + 2, F.size(entries)), lambda x: x["key"] == e["key"]))
+    return F.when(F.size(F.array_distinct(names)) == F.size(names), image).otherwise(F.map_from_entries(last))
+
+
 def is_change_topic(topic: Column, prefix: str = "shopdb") -> Column:
     """A change topic is ``<prefix>.<schema>.<table>``; markers and heartbeats are not."""
     return topic.rlike("^" + prefix.replace(".", r"\.") + r"\.[^.]+\.[^.]+$")
@@ -128,32 +156,21 @@ def decode_records(
     multi-kilobyte values themselves.
     """
     text = F.col("value").cast("string")
-    parsed = F.from_json(
-        text,
-        envelope_schema(images=images, source=source, transaction=transaction),
-        {"columnNameOfCorruptRecord": CORRUPT_COLUMN},
-    )
+    parsed = parse_envelope(text, images=images, source=source, transaction=transaction)
     cols = [
         "topic", "partition", "offset", "timestamp",
         F.col("key").alias("key_bytes"),
         utf8_text(F.col("key")).alias("key"),
         F.col("value").isNull().alias("_tomb"),
         F.is_valid_utf8(F.col("value")).alias("_utf8"),
-        parse_once(parsed).alias("j"),
+        parse_once(parsed).alias("_parsed"),
         text.alias("_text"),
     ]
     if digest:
         cols.append(F.unhex(F.sha2(F.col("value"), 256)).alias("value_digest"))
-    df = records.select(*cols)
-
-    corrupt = F.col(f"j.{CORRUPT_COLUMN}").isNotNull()
-    # from_json flags both malformed text and type mismatches; only the rare
-    # flagged rows pay for a second, strict validity check.
-    valid_json = (
-        F.col("_utf8")
-        & F.col("j").isNotNull()
-        & (~corrupt | F.try_parse_json(F.col("_text")).isNotNull())
-    )
+    df = records.select(*cols).withColumn("j", F.get("_parsed", F.lit(0)))
+
+    valid_json = F.col("_utf8") & is_json(F.col("_text"), F.col("_parsed"))
     payload = F.col("j.payload")
     parsed_op = F.col("j.payload.op")
     # The parser gives any JSON value as text, so a number or object op would
@@ -187,7 +204,7 @@ def decode_records(
     if value_text:
         out.append(F.make_valid_utf8(F.col("_text")).alias("value_text"))
     if images:
-        out += [F.col("j.payload.before").alias("before"), F.col("j.payload.after").alias("after")]
+        out += [last_members(F.col(f"j.payload.{image}")).alias(image) for image in ("before", "after")]
     if source:
         s = "j.payload.source."
         out += [

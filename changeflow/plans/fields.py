@@ -79,7 +79,6 @@ def encode_customer_events(rows: DataFrame, topic: str = CUSTOMERS_TOPIC) -> Dat
     :func:`parse_row_images` gives them. The key is ``{"id": N}`` of the after
     image, or of the before image for a delete.
     """
-    descriptor = envelope_descriptor(topic, CUSTOMER_ROW, REQUIRED_COLUMNS["customers"])
     payload = F.struct(
         image_struct("before_", CUSTOMER_ROW).alias("before"),
         image_struct("after_", CUSTOMER_ROW).alias("after"),
@@ -87,6 +86,7 @@ def encode_customer_events(rows: DataFrame, topic: str = CUSTOMERS_TOPIC) -> Dat
         F.col("ts_ms").cast("bigint").alias("ts_ms"),
         F.lit(None).cast("struct<id:string,total_order:bigint,data_collection_order:bigint>").alias("transaction"),
     )
+    descriptor = envelope_descriptor(topic, rows.select(payload.alias("p")).schema["p"].dataType, REQUIRED_COLUMNS["customers"])
     key = F.to_json(F.struct(F.coalesce(F.col("after_id"), F.col("before_id")).alias("id")),
                     {"ignoreNullFields": "false"})
     return rows.select(*[c for c in _RECORD if c in rows.columns], key.alias("key"),

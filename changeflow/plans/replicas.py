@@ -16,7 +16,7 @@ from changeflow.operators.replica import IMAGE_COLUMNS, latest_state, present_ro
 from changeflow.operators.sequence import with_previous, with_prior_max
 from changeflow.plans.common import CUSTOMERS_TOPIC, ORDERS_TOPIC, STOCK_TOPIC, events, records
 from changeflow.schemas import OPERATIONS
-from changeflow.session import shared_dir
+from changeflow.session import shared_dir, write_table
 from changeflow.plans.snapshots import version_rows
 
 LSN_WIDTH = 1 << 36
@@ -47,9 +47,9 @@ def replica_as_of(spark: SparkSession, base: str, as_of_ms: int | None = None, t
 
 
 @utc_query
-def current_state_replica(spark: SparkSession, base: str) -> DataFrame:
+def current_state_replica(spark: SparkSession, base: str, path: str | None = None) -> DataFrame:
     """The current customers table: every change applied, greatest lsn per id wins."""
-    return replica_as_of(spark, base)
+    return write_table(replica_as_of(spark, base), "replica", path)
 
 
 @utc_query
@@ -58,13 +58,8 @@ def table_as_of(spark: SparkSession, base: str, as_of: str = "2025-03-10 00:00:0
     return replica_as_of(spark, base, _ms(as_of))
 
 
-def write_replica(state: DataFrame, path: str) -> None:
-    """Store a replica as a table (replacing the previous copy)."""
-    state.write.mode("overwrite").parquet(path)
-
-
 @utc_query
-def scd2_customer_history(spark: SparkSession, base: str) -> DataFrame:
+def scd2_customer_history(spark: SparkSession, base: str, path: str | None = None) -> DataFrame:
     """Type-2 history: one row per version of each customer with its validity interval."""
     ev = customer_events(spark, base)
     eff = row_effects(ev, keep=["source_ts"])
@@ -74,16 +69,17 @@ def scd2_customer_history(spark: SparkSession, base: str) -> DataFrame:
     ).select("id", "lsn", "e.*")
     seq = with_previous(eff, ["id"], ["lsn"], ["source_ts"], width=LSN_WIDTH, prefix="next_", reverse=True)
     versions = seq.where(F.col("is_set"))
-    return versions.select(
+    rows = versions.select(
         "id", "lsn", *IMAGE_COLUMNS,
         F.col("source_ts").alias("valid_from"),
         F.col("next_source_ts").alias("valid_to"),
         F.col("next_source_ts").isNull().alias("is_current"),
     )
+    return write_table(rows, "history", path)
 
 
 @utc_query
-def key_lineage(spark: SparkSession, base: str, max_rounds: int = 64) -> DataFrame:
+def key_lineage(spark: SparkSession, base: str) -> DataFrame:
     """For each id whose row moved to a new id, the id it has now and the number of moves.
 
     Moves form a map old id -> new id (the latest move of each id wins).
@@ -93,10 +89,10 @@ def key_lineage(spark: SparkSession, base: str, max_rounds: int = 64) -> DataFra
     shared folder to keep the plan short.
     """
     ev = events(spark, base, [CUSTOMERS_TOPIC], images=True, source=True)
-    return follow_moves(ev, max_rounds)
+    return follow_moves(ev)
 
 
-def follow_moves(ev: DataFrame, max_rounds: int = 64) -> DataFrame:
+def follow_moves(ev: DataFrame) -> DataFrame:
     """Final id and hop count of every moved row id, from decoded change events (see :func:`key_lineage`)."""
     spark = ev.sparkSession
     ev = ev.select(image_id(F.col("before")).alias("src"), image_id(F.col("after")).alias("dst"), "lsn")
@@ -110,7 +106,7 @@ def follow_moves(ev: DataFrame, max_rounds: int = 64) -> DataFrame:
     ).checkpoint()
     n = state.count()
     bound = n + 1
-    for _ in range(max_rounds):
+    while True:
         active = state.where(~F.col("done") & (F.col("hops") <= bound))
         if active.limit(1).count() == 0:
             break
@@ -219,7 +215,7 @@ def stock_level_as_of(spark: SparkSession, base: str, as_of: str = "2025-03-17 0
 
 
 @utc_query
-def bootstrap_replica_from_snapshot(spark: SparkSession, base: str, version: int = 1) -> DataFrame:
+def bootstrap_replica_from_snapshot(spark: SparkSession, base: str, version: int = 1, path: str | None = None) -> DataFrame:
     """Seed the replica from a full copy, then apply only the events committed after the copy."""
     copy = version_rows(spark, base, "customer_snapshots", version)
     taken_ms = copy.agg(F.max(F.unix_millis("taken_at"))).first()[0]
@@ -232,31 +228,28 @@ def bootstrap_replica_from_snapshot(spark: SparkSession, base: str, version: int
     both = eff.unionByName(seed)
     order = F.struct("_from_log", F.coalesce("lsn", F.lit(-1)), "is_set", *IMAGE_COLUMNS)
     win = both.groupBy("id").agg(F.max_by(F.struct("is_set", "lsn", *IMAGE_COLUMNS), order).alias("w"))
-    return win.where(F.col("w.is_set")).select("id", *[f"w.{c}" for c in IMAGE_COLUMNS], "w.lsn")
+    rows = win.where(F.col("w.is_set")).select("id", *[f"w.{c}" for c in IMAGE_COLUMNS], "w.lsn")
+    return write_table(rows, "replica", path)
 
 
 @utc_query
-def dedupe_redeliveries(spark: SparkSession, base: str) -> DataFrame:
+def dedupe_redeliveries(spark: SparkSession, base: str, path: str | None = None) -> DataFrame:
     """Each change event once: the copy at the smallest (partition, offset) and the number of copies."""
     ev = events(spark, base, images=False, source=False, digest=True)
     groups = distinct_events(ev, [], extra=[F.min(F.struct("partition", "offset")).alias("_first")])
-    return groups.select("topic", "_first.partition", "_first.offset", "copies")
+    return write_table(groups.select("topic", "_first.partition", "_first.offset", "copies"), "distinct-events", path)
 
 
 @utc_query
-def compact_topic(spark: SparkSession, base: str) -> DataFrame:
+def compact_topic(spark: SparkSession, base: str, path: str | None = None) -> DataFrame:
     """The log as key-based compaction leaves it: each key's latest record per partition, deleted keys dropped."""
     recs = records(spark, base).where(F.col("key").isNotNull())
     latest = recs.groupBy("topic", "partition", "key").agg(
         F.max_by(F.struct("offset", "value"), "offset").alias("last")
     )
     kept = latest.where(F.col("last.value").isNotNull())
-    return kept.select(
+    rows = kept.select(
         "topic", "partition", utf8_text(F.col("key")).alias("key"),
         F.col("last.offset").alias("offset"), utf8_text(F.col("last.value")).alias("value"),
     )
-
-
-def write_compacted(compacted: DataFrame, path: str) -> None:
-    """Store a compacted log as a new table, partitioned by topic."""
-    compacted.hint("rebalance", "topic").write.mode("overwrite").partitionBy("topic").parquet(path)
+    return write_table(rows, "compacted-log", path, ["topic"])

@@ -121,6 +121,8 @@ def snapshot_diff_summary(spark: SparkSession, base: str, versions: Sequence[int
                 F.count(F.when(F.col("op") == "same", True)).alias("unchanged"),
             ).select(F.lit(table).alias("table_name"), F.lit(old).alias("from_version"),
                      F.lit(new).alias("to_version"), "inserts", "updates", "deletes", "unchanged"))
+    if not parts:
+        return spark.createDataFrame([], "topic string, key string, op string, ts_ms bigint, value string")
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
@@ -154,7 +156,6 @@ def _envelope(table: str, topic: str, events: DataFrame, schema_name: str = "inv
     The message key is the JSON object of the key columns in ``key_order``.
     """
     _, key, values, row = TABLES[table]
-    descriptor = envelope_descriptor(topic, row, REQUIRED_COLUMNS[table])
     with_keys = events
     for k in key:
         with_keys = with_keys.withColumn("before_" + k, F.when(F.col("op").isin("u", "d"), F.col(k)))
@@ -171,6 +172,7 @@ def _envelope(table: str, topic: str, events: DataFrame, schema_name: str = "inv
         F.col("ts_ms").alias("ts_ms"),
         F.lit(None).cast("struct<id:string,total_order:bigint,data_collection_order:bigint>").alias("transaction"),
     )
+    descriptor = envelope_descriptor(topic, with_keys.select(payload.alias("p")).schema["p"].dataType, REQUIRED_COLUMNS[table])
     return with_keys.select(
         F.lit(topic).alias("topic"),
         key_json(key_order or key).alias("key"),
@@ -227,6 +229,8 @@ def capture_to_topics(
                 if "before_" + v not in ev.columns:
                     ev = ev.withColumn("before_" + v, F.lit(None).cast(TABLES[table][3][v].dataType))
             parts.append(_envelope(table, topic, ev, schema_name, key_columns))
+    if not parts:
+        return spark.createDataFrame([], "topic string, key string, op string, ts_ms bigint, value string")
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

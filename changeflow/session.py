@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import functools
 import os
-import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
 
 
 def use_utc(spark: SparkSession) -> None:
@@ -18,9 +19,10 @@ def use_utc(spark: SparkSession) -> None:
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder for checkpoints and intermediate tables.
 
-    Read from ``spark.checkpoint.dir`` (or the SparkContext checkpoint dir). Only
-    when nothing is configured, as in a local test session, a fresh temporary
-    folder is made and registered so later calls agree.
+    Read from ``spark.checkpoint.dir`` (or the SparkContext checkpoint dir). Where
+    nothing is configured, a new folder under ``/tmp`` of the cluster's default
+    file system is registered, so later calls agree; on a cluster whose default
+    is a machine's own disk that can't work, and the setting is asked for.
     """
     try:
         sc = spark.sparkContext
@@ -33,7 +35,10 @@ def shared_dir(spark: SparkSession) -> str:
     if conf:
         sc.setCheckpointDir(conf)
     else:
-        sc.setCheckpointDir(tempfile.mkdtemp(prefix="changeflow-"))
+        default = sc._jsc.hadoopConfiguration().get("fs.defaultFS", "file:///")
+        if default.startswith("file:") and not sc.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
+        sc.setCheckpointDir(f"/tmp/changeflow-{uuid.uuid4().hex}")
     return sc.getCheckpointDir().rstrip("/")
 
 
@@ -42,6 +47,18 @@ def run_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def write_table(df: DataFrame, name: str, path: str | None = None, by: Sequence[str] = ()) -> DataFrame:
+    """Write ``df`` as a table, replacing what ``path`` holds, and read it back.
+
+    Without a path the table goes to a new folder of the shared folder. ``by``
+    names the columns that make its folders.
+    """
+    path = path or run_dir(df.sparkSession, name)
+    rows = df.hint("rebalance", *by) if by else df
+    rows.write.mode("overwrite").partitionBy(*by).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
+
+
 def table_path(base: str, name: str) -> str:
     """Path of a parquet table ``name`` under the folder ``base``."""
     return os.path.join(base, f"{name}.parquet")

@@ -31,7 +31,8 @@ def change_records(spark: SparkSession, base: str) -> DataFrame:
 
 def change_records_stream(spark: SparkSession, base: str, topics: Sequence[str] | None = None, **options):
     """The stored change log under ``base`` as a file stream (see :func:`change_stream_source`)."""
-    return change_stream_source(spark, base, topics, files="change_records.parquet", **options)
+    # as a pattern, the path gives the rows of a single file and those of a folder of part files
+    return change_stream_source(spark, table_path(base, "change_record[s]"), topics, **options)
 
 
 def _topic_filter(df: DataFrame, topics: Sequence[str] | None) -> DataFrame:
@@ -69,24 +70,3 @@ def change_stream_source(
     for k, v in options.items():
         reader = reader.option(k, v)
     return _topic_filter(reader.parquet(path_or_servers), topics)
-
-
-def change_log_replay(
-    spark: SparkSession,
-    path_or_servers: str,
-    topic: str,
-    transport: str = "files",
-    **options,
-) -> DataFrame:
-    """Read one topic from its earliest offset as a batch, keys included."""
-    if transport == "kafka":
-        reader = (
-            spark.read.format("kafka")
-            .option("kafka.bootstrap.servers", path_or_servers)
-            .option("subscribe", topic)
-            .option("startingOffsets", "earliest")
-        )
-        for k, v in options.items():
-            reader = reader.option(k, v)
-        return reader.load()
-    return spark.read.parquet(path_or_servers).where(F.col("topic") == topic)

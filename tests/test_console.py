@@ -8,10 +8,10 @@ import textwrap
 from helpers import record, records_df
 
 # A made-up customer change pair for the test.
-INSERT = {"payload": {"before": None, "after": {"id": 1005, "email": "robin@example.com"},
-                      "op": "c", "ts_ms": 1705611172913}}
-UPDATE = {"payload": {"before": {"id": 1005}, "after": {"id": 1005, "email": "robin@example.org"},
-                      "op": "u", "ts_ms": 1705611236197}}
+INSERT = {"payload": {"before": None, "after": {"id": 204, "email": "mira@example.com"},
+                      "op": "c", "ts_ms": 1741080600250}}
+UPDATE = {"payload": {"before": {"id": 204}, "after": {"id": 204, "email": "mira@example.org"},
+                      "op": "u", "ts_ms": 1741080661750}}
 
 SCRIPT = textwrap.dedent("""
     import sys
@@ -24,7 +24,7 @@ SCRIPT = textwrap.dedent("""
              .config("spark.sql.session.timeZone", "UTC").config("spark.sql.shuffle.partitions", "2").getOrCreate())
     spark.sparkContext.setLogLevel("ERROR")
     stream = change_stream_source(spark, sys.argv[1])
-    run_to_completion(inserts_to_console(stream, trigger={"availableNow": True}, truncate="false",
+    run_to_completion(inserts_to_console(stream, trigger={"availableNow": True},
                                          checkpointLocation=sys.argv[2]))
 """)
 
@@ -38,5 +38,5 @@ def test_console_prints_inserts_only(spark, workdir):
     out = subprocess.run([sys.executable, "-c", SCRIPT, log, os.path.join(workdir, "checkpoint")],
                          capture_output=True, text=True, timeout=300, env=env)
     assert out.returncode == 0, out.stderr[-2000:]
-    assert "|c  |1705611172913|2024-01-18 20:52:52.913|" in out.stdout
-    assert "1705611236197" not in out.stdout
+    assert "|c|1741080600250|2025-03-04 09:30:00.25|" in out.stdout
+    assert "1741080661750" not in out.stdout
