@@ -8,7 +8,7 @@ groups still differ are compared with each other.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -48,17 +48,21 @@ def connected(links: DataFrame) -> DataFrame:
         edges.select(F.col("b").alias("node"), F.col("b").alias("component"))).distinct()
 
 
-def linked_groups(shared: DataFrame, keys: list[str], verify: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def linked_groups(shared: DataFrame, keys: list[str], verify: Callable[[DataFrame], DataFrame], extra: Sequence[str] = (),
+                  possible: str = "true") -> DataFrame:
     """``node, component`` of all nodes linked by pairs that share a key and pass ``verify``.
 
     ``shared`` is a stored table with a row ``keys, node`` for each key of a node.
     ``verify`` takes distinct pairs ``a, b`` with a < b and returns those that
-    are links. Nodes without a link are left out.
+    are links. Nodes without a link are left out. ``possible`` is a condition on
+    the ``extra`` columns of two nodes, with ``_a`` and ``_b`` after their names;
+    every link must meet it under the smallest key that its nodes share.
     """
     marks = [F.bit_xor(F.xxhash64("node", F.lit(i))).alias(f"mark_{i}") for i in range(2)]
     groups = shared.groupBy(*keys).agg(F.count("*").alias("n"), *marks).filter("n > 1")
     # keys with the same nodes, as the shingles of one shared passage, tell the same pairs
-    rows = stored(shared.join(stored(groups.dropDuplicates(["n", "mark_0", "mark_1"]).select(*keys), "key-groups"), keys), "keyed-nodes")
+    groups = groups.groupBy("n", "mark_0", "mark_1").agg(F.min(F.struct(*keys)).alias("key")).select("key.*")
+    rows = stored(shared.join(stored(groups, "key-groups"), keys), "keyed-nodes")
     rows, links = rows.withColumn("part", F.col("node")), None
     for turn in range(CENTRE_ROUNDS):
         centres = rows.groupBy(*keys).agg(F.min(F.struct(F.xxhash64("node", F.lit(turn)), F.col("node"), F.col("part"))).alias("c"))
@@ -67,12 +71,12 @@ def linked_groups(shared: DataFrame, keys: list[str], verify: Callable[[DataFram
         new = stored(verify(pairs.distinct()), "links")
         links = new if links is None else links.unionByName(new)
         found = connected(links)
-        parts = rows.drop("part").join(found, "node", "left").select(*keys, "node", F.coalesce("component", "node").alias("part"))
+        parts = rows.drop("part").join(found, "node", "left").select(*keys, "node", *extra, F.coalesce("component", "node").alias("part"))
         parts = stored(parts, "key-parts")
         apart = parts.groupBy(*keys).agg(F.min("part").alias("x"), F.max("part").alias("y")).filter("x < y").select(*keys)
         rows = stored(parts.join(apart, keys, "left_semi"), "key-parts")
         if new.isEmpty():
             break
-    one, two = (rows.select(*keys, F.col("node").alias(n), F.col("part").alias(f"part_{n}")) for n in "ab")
-    rest = one.join(two, keys).filter("a < b and part_a <> part_b").select("a", "b").distinct()
+    one, two = (rows.select(*keys, F.col("node").alias(n), *(F.col(c).alias(f"{c}_{n}") for c in ("part", *extra))) for n in "ab")
+    rest = one.join(two, keys).filter(f"a < b and part_a <> part_b and {possible}").select("a", "b").distinct()
     return connected(links.unionByName(verify(stored(rest, "pairs"))))

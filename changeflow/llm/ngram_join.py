@@ -92,7 +92,9 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80, id_column
     open_sets = sets.filter(F.expr(f"100 * (n - own) >= {percent} * n"))
     texts = match_ids(docs, stored(open_sets.select(F.col("first_id").alias(id_column)).distinct(), "open-ids"), id_column, "left_semi")
     full = stored(texts.mapInArrow(arrays, "set_key long, n long, bits binary, shingles binary").dropDuplicates(["set_key"]), "open-sets")
-    groups = linked_groups(_tiles(full, percent), ["shingle", "band"], lambda pairs: _overlapping(pairs, full, percent))
+    # at the first shingle that two sets share, what follows it in either must hold the whole overlap
+    reach = f"1 + least(n_a - place_a, n_b - place_b) >= ceil({percent} * (n_a + n_b) / {100 + percent})"
+    groups = linked_groups(_tiles(full, percent), ["count", "shingle", "band"], lambda pairs: _overlapping(pairs, full, percent), ["n", "place"], reach)
     named = groups.join(sets, groups["node"] == sets["set_key"]).select("set_key", "component", "first_id")
     least = named.groupBy("component").agg(F.min("first_id").alias("component_id"))
     named = named.join(least, "component").select("set_key", "component_id")
@@ -155,7 +157,7 @@ def _set_key(found: np.ndarray) -> int | None:
 
 
 def _tiles(sets: DataFrame, percent: int) -> DataFrame:
-    """A row ``shingle, band, node`` for each tile of a set.
+    """A row ``count, shingle, band, node, n, place`` for each tile of a set; ``place`` is the shingle's in the set, rarest first.
 
     Two similar sets of n shingles share one of the n - percent * n + 1 rarest
     of each, and their sizes lie in the same band or in adjacent ones.
@@ -174,7 +176,8 @@ def _tiles(sets: DataFrame, percent: int) -> DataFrame:
     ranked = rows.join(often, "shingle").withColumn("shared", F.count("*").over(by_set)).withColumn("rank", F.row_number().over(by_set.orderBy("count", "shingle")))
     band = F.floor(F.log(F.col("n").cast("double")) / F.log(F.lit(100 / percent)) + 1e-9)
     rare = ranked.filter(F.expr(f"rank <= shared - ceil({percent} * n / 100) + 1"))
-    return stored(rare.select("shingle", F.explode(F.array(band, band + 1)).alias("band"), "node"), "tiles")
+    place = F.expr("n - shared + rank").alias("place")
+    return stored(rare.select("count", "shingle", F.explode(F.array(band, band + 1)).alias("band"), "node", "n", place), "tiles")
 
 
 def _overlapping(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:

@@ -22,10 +22,10 @@ WINDOW = 8
 RISK, FAILURE = 0.05, 0.05
 #: Statistic in terms of the counts, and the cutoffs that are tested.
 RULES: Mapping[str, tuple[str, Sequence[float]]] = {
-    "symbols_per_word": ("n_symbols / n_words", (0.1, 0.2, 0.3, 0.5, 0.75, 1, 1.5, 2, 3)),
-    "mean_word_length": ("word_chars / n_words", (6, 7, 8, 9, 10, 12, 15, 20)),
-    "repeated_words": ("n_repeat_words / n_words", (0.05, 0.1, 0.15, 0.2, 0.25)),
-    "repeated_lines": ("n_dup_lines / n_lines", (0.1, 0.2, 0.3, 0.4, 0.5)),
+    "symbols_per_word": ("try_divide(n_symbols, n_words)", (0.1, 0.2, 0.3, 0.5, 0.75, 1, 1.5, 2, 3)),
+    "mean_word_length": ("try_divide(word_chars, n_words)", (6, 7, 8, 9, 10, 12, 15, 20)),
+    "repeated_words": ("try_divide(n_repeat_words, n_words)", (0.05, 0.1, 0.15, 0.2, 0.25)),
+    "repeated_lines": ("try_divide(n_dup_lines, n_lines)", (0.1, 0.2, 0.3, 0.4, 0.5)),
 }
 
 
