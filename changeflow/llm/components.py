@@ -54,9 +54,10 @@ def linked_groups(shared: DataFrame, keys: list[str], verify: Callable[[DataFram
 
     ``shared`` is a stored table with a row ``keys, node`` for each key of a node.
     ``verify`` takes distinct pairs ``a, b`` with a < b and returns those that
-    are links. Nodes without a link are left out. ``possible`` is a condition on
-    the ``extra`` columns of two nodes, with ``_a`` and ``_b`` after their names;
-    every link must meet it under the smallest key that its nodes share.
+    are links. Nodes without a link are left out. ``possible`` is a symmetric
+    condition on the ``extra`` columns of two nodes, with ``_a`` and ``_b`` after
+    their names; every link must meet it under the smallest key that its nodes
+    share. Pairs that don't meet it are never verified.
     """
     marks = [F.bit_xor(F.xxhash64("node", F.lit(i))).alias(f"mark_{i}") for i in range(2)]
     groups = shared.groupBy(*keys).agg(F.count("*").alias("n"), *marks).filter("n > 1")
@@ -65,9 +66,10 @@ def linked_groups(shared: DataFrame, keys: list[str], verify: Callable[[DataFram
     rows = stored(shared.join(stored(groups, "key-groups"), keys), "keyed-nodes")
     rows, links = rows.withColumn("part", F.col("node")), None
     for turn in range(CENTRE_ROUNDS):
-        centres = rows.groupBy(*keys).agg(F.min(F.struct(F.xxhash64("node", F.lit(turn)), F.col("node"), F.col("part"))).alias("c"))
-        pairs = rows.join(stored(centres.select(*keys, "c.node", "c.part").toDF(*keys, "centre", "centre_part"), "centres"), keys)
-        pairs = pairs.filter("part <> centre_part").select(F.least("node", "centre").alias("a"), F.greatest("node", "centre").alias("b"))
+        centres = rows.groupBy(*keys).agg(F.min(F.struct(F.xxhash64("node", F.lit(turn)), "node", "part", *extra)).alias("c"))
+        centres = centres.select(*keys, "c.node", "c.part", *(f"c.{c}" for c in extra)).toDF(*keys, *(f"{c}_b" for c in ("node", "part", *extra)))
+        pairs = rows.withColumnsRenamed({c: f"{c}_a" for c in ("node", "part", *extra)}).join(stored(centres, "centres"), keys)
+        pairs = pairs.filter(f"part_a <> part_b and {possible}").select(F.least("node_a", "node_b").alias("a"), F.greatest("node_a", "node_b").alias("b"))
         new = stored(verify(pairs.distinct()), "links")
         links = new if links is None else links.unionByName(new)
         found = connected(links)

@@ -1,9 +1,10 @@
 """Remove lines that nearly repeat another line of the corpus.
 
-A line's signature is made of its character shingles: nine characters from the
-start of every word. The smallest hashes of a line are a MinHash sample; lines
-that share two of their four smallest are compared by the exact Jaccard
-similarity of all shingles. Of each group of linked lines one stays.
+A line's signature is made of its character shingles: up to nine characters from
+the start of every word and three from the next one. The smallest hashes of a
+line are a MinHash sample; lines that share two of their four smallest are
+compared by the exact Jaccard similarity of all shingles. Of each group of
+linked lines one stays.
 """
 
 from __future__ import annotations
@@ -16,17 +17,19 @@ from pyspark.sql import functions as F
 from changeflow.llm.common import let, match_ids, stored
 from changeflow.llm.components import linked_groups
 
-#: Nine characters from the line's start, after each space, and from every letter of scripts written without spaces.
-SHINGLE = r"(?=(?:^|[ \t]|(?=[฀-໿က-႟ក-៿぀-퟿]))([^ \t].{0,8}))"
+#: Letters of scripts written without spaces; each counts as a word.
+LETTER_WORDS = "[฀-໿က-႟ក-៿぀-퟿]"
 #: A shorter line is never taken for a repetition.
 LEAST_SHINGLES = 5
 SMALLEST = 4
 
 
 def shingles(line: Column) -> Column:
-    """Sorted distinct hashes of a line's shingles, regardless of case."""
-    found = F.regexp_extract_all(F.lower(line), F.lit(SHINGLE), F.lit(1))
-    return F.array_sort(F.array_distinct(F.transform(found, lambda s: F.xxhash64(s))))
+    """Sorted distinct 32-bit hashes of a line's shingles, regardless of case and spacing."""
+    text = F.translate(F.lower(line), "\t", " ")
+    text = F.when(text.rlike(LETTER_WORDS), F.regexp_replace(text, f"({LETTER_WORDS})", " $1 ")).otherwise(text)
+    return let(F.array_remove(F.split(text, " "), ""), lambda words: F.sort_array(F.array_distinct(F.transform(
+        words, lambda word, i: F.hash(F.substring(word, 1, 9), F.substring(F.get(words, i + 1), 1, 3))))))
 
 
 def repeated_lines(docs: DataFrame, similarity: float = 0.8, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -42,11 +45,11 @@ def repeated_lines(docs: DataFrame, similarity: float = 0.8, id_column: str = "d
     """
     lines = docs.select(F.col(id_column).alias("doc"), F.posexplode(F.split(text_column, "\n")).alias("line_no", "line"))
     keyed = lines.withColumn("line_key", F.xxhash64(F.lower("line")))
-    sample = let(shingles(F.col("line")), lambda s: F.when(F.size(s) >= LEAST_SHINGLES, F.slice(s, 1, SMALLEST)))
-    keyed_sample = stored(keyed.select("doc", "line_no", "line_key", sample.alias("sample")), "line-samples")
+    sample = let(shingles(F.col("line")), lambda s: F.when(F.size(s) >= LEAST_SHINGLES, F.struct(F.size(s).alias("n"), F.slice(s, 1, SMALLEST).alias("sample"))))
+    keyed_sample = stored(keyed.select("doc", "line_no", "line_key", sample.alias("s")).select("doc", "line_no", "line_key", "s.n", "s.sample"), "line-samples")
     bands = F.array(*(F.xxhash64(F.col("sample")[i], F.col("sample")[j]) for i, j in combinations(range(SMALLEST), 2)))
     distinct = keyed_sample.filter("sample is not null").dropDuplicates(["line_key"])
-    shared = stored(distinct.select(F.explode(bands).alias("band"), F.col("line_key").alias("node")), "line-bands")
+    shared = stored(distinct.select(F.explode(bands).alias("band"), F.col("line_key").alias("node"), "n"), "line-bands")
     shared = stored(shared.join(shared.groupBy("band").count().filter("count > 1").select("band"), "band"), "shared-bands")
     near = stored(shared.select(F.col("node").alias("line_key")).distinct(), "near-lines")
     sets = stored(match_ids(keyed.select("line_key", "line"), near, "line_key", "left_semi").dropDuplicates(["line_key"])
@@ -58,7 +61,8 @@ def repeated_lines(docs: DataFrame, similarity: float = 0.8, id_column: str = "d
         both = F.size(F.array_intersect("set_a", "set_b"))
         return pairs.filter(both >= similarity * (F.size("set_a") + F.size("set_b") - both)).select("a", "b")
 
-    groups = linked_groups(shared, ["band"], verify).withColumnRenamed("node", "line_key")
+    alike = f"least(n_a, n_b) >= {similarity} * greatest(n_a, n_b)"  # sets of too different sizes can't reach the similarity
+    groups = linked_groups(shared, ["band"], verify, ["n"], alike).withColumnRenamed("node", "line_key")
     long = keyed_sample.filter("sample is not null").select("doc", "line_no", "line_key")
     first = long.groupBy("line_key").agg(F.count("*").alias("n"), F.min(F.struct("doc", "line_no")).alias("first")).join(groups, "line_key", "left")
     first = stored(first.withColumn("group", F.coalesce("component", "line_key")), "first-lines")
