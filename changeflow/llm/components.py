@@ -23,15 +23,19 @@ def connected(links: DataFrame) -> DataFrame:
     """``node, component`` for every node of the links ``a, b``; a component is named by its smallest node.
 
     Every round hangs all neighbours of a node on the smallest of them, once for
-    the larger and once for the smaller neighbours, until nothing changes. A
-    chain of n links takes about log n rounds.
+    the larger and once for the smaller neighbours, until every node hangs on its
+    component's smallest one alone. A chain of n links takes about log n rounds.
     """
-    def mark(edges: DataFrame) -> tuple:
-        return tuple(edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())
+    def named(edges: DataFrame) -> DataFrame:
+        return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(
+            edges.select(F.col("b").alias("node"), F.col("b").alias("component")))
+
+    def finished(edges: DataFrame) -> bool:
+        names = named(edges).groupBy("node").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+        return names.filter("low < high").isEmpty()
 
     edges = stored(links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).filter("a <> b").distinct(), "links")
-    seen = mark(edges)
-    while seen[0]:
+    while not finished(edges):
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
         least = both.groupBy("a").agg(F.min("b").alias("low")).select("a", F.least("a", "low").alias("low"))
         large = both.join(least, "a").filter("b > a").select(F.col("b").alias("a"), F.col("low").alias("b"))
@@ -40,12 +44,7 @@ def connected(links: DataFrame) -> DataFrame:
         small = large.join(least, "a")
         small = small.select("a", F.col("low").alias("b")).unionByName(small.filter("b > low").select(F.col("b").alias("a"), F.col("low").alias("b")))
         edges = stored(small.distinct(), "links")
-        now = mark(edges)
-        if now == seen:
-            break
-        seen = now
-    return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(
-        edges.select(F.col("b").alias("node"), F.col("b").alias("component"))).distinct()
+    return named(edges).distinct()
 
 
 def linked_groups(shared: DataFrame, keys: list[str], verify: Callable[[DataFrame], DataFrame], extra: Sequence[str] = (),
@@ -73,6 +72,7 @@ def linked_groups(shared: DataFrame, keys: list[str], verify: Callable[[DataFram
         new = stored(verify(pairs.distinct()), "links")
         links = new if links is None else links.unionByName(new)
         found = connected(links)
+        links = found.toDF("a", "b")  # says the same in fewer links
         parts = rows.drop("part").join(found, "node", "left").select(*keys, "node", *extra, F.coalesce("component", "node").alias("part"))
         parts = stored(parts, "key-parts")
         apart = parts.groupBy(*keys).agg(F.min("part").alias("x"), F.max("part").alias("y")).filter("x < y").select(*keys)

@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from changeflow.llm import (bpe_codec, exact_dedup, jobs, language_id, line_dedup, ngram_join, packing, personal_data,
+from changeflow.llm import (bpe_codec, components, exact_dedup, jobs, language_id, line_dedup, ngram_join, packing, personal_data,
                             quality_classifier, quality_rules, token_counts)
 
 SPACE = r"[\x20\x09-\x0D]+"
@@ -64,6 +64,15 @@ def test_similar_documents(docs, texts):
     assert got == {i: (len(s), group[i]) for i, s in enumerate(sets)}
 
 
+def test_components_of_chains(spark):
+    """Two chains with mixed node numbers, a repeated link and a link of a node to itself."""
+    order = random.Random(3).sample(range(60), 60)
+    chains = order[:40], order[40:]
+    links = [pair for c in chains for pair in zip(c, c[1:])] + [(order[1], order[0]), (order[5], order[5])]
+    got = {r.node: r.component for r in components.connected(spark.createDataFrame(links, "a long, b long")).collect()}
+    assert got == {node: min(c) for c in chains for node in c}
+
+
 def test_text_counts(docs, texts):
     def count(t):
         w, lines = words(t), [x for x in (t or "").split("\n") if words(x)]
