@@ -19,6 +19,10 @@ from pyspark.sql import types as T
 from changeflow.llm.common import binary_array, spread, strings, text_slices, word_table
 
 
+#: Distinct words encoded at a time; the library's results take far more memory than the ids.
+WORDS = 20_000
+
+
 def encode_decode(docs: DataFrame, vocabulary: bytes, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Ids and decoded text of every document.
 
@@ -45,9 +49,12 @@ def encode_decode(docs: DataFrame, vocabulary: bytes, id_column: str = "doc_id",
         pieces = pa.array([tokenizer.id_to_token(i) or "" for i in range(size)])
         for rows, text in text_slices(batches, text_column):
             words, codes, offsets = word_table(text)
-            coded = [x.ids for x in tokenizer.encode_batch_fast(strings(words), add_special_tokens=False)]
-            lengths = np.fromiter(map(len, coded), np.int64, len(coded))
-            table = np.fromiter((i for ids in coded for i in ids), np.uint32, int(lengths.sum()))
+            sizes, parts = [np.zeros(0, np.int64)], [np.zeros(0, np.uint32)]
+            for first in range(0, len(words), WORDS):
+                coded = [x.ids for x in tokenizer.encode_batch_fast(strings(words.slice(first, WORDS)), add_special_tokens=False)]
+                sizes.append(np.fromiter(map(len, coded), np.int64, len(coded)))
+                parts.append(np.fromiter((i for ids in coded for i in ids), np.uint32))
+            lengths, table = np.concatenate(sizes), np.concatenate(parts)
             starts = np.cumsum(lengths) - lengths
             ids = table[spread(starts[codes], lengths[codes])]
             ends = np.append(0, np.cumsum(lengths[codes]))[offsets]
