@@ -53,25 +53,31 @@ def word_piece_counts(spark: SparkSession, base: str) -> DataFrame:
 
 
 def packed_sequences(spark: SparkSession, base: str) -> DataFrame:
-    """Every document's tokens placed in sequences of at most 2048, a row for each piece."""
-    return pack_documents(table(spark, base, "documents"))
+    """Where every document's tokens stand in sequences of at most 2048, with a checksum of each piece's ids."""
+    packed = pack_documents(table(spark, base, "documents"))
+    return packed.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
 
 
 def pack_documents(docs: DataFrame) -> DataFrame:
     """Cut documents into pieces and pack these; all tokens bear loss.
 
     A sequence takes at most 2048 tokens, 2048 of them loss-bearing, and 128 segments.
+    Returns a row for each piece with its ``ids``; the pieces of a ``sequence_id`` in
+    the order of ``offset`` are the sequence. Pieces are placed without their ids,
+    which then join their places by a number of the piece.
     """
     from changeflow.llm.common import stored
 
     cut = packing.cut_documents(docs, vocabulary("byte_bpe_50k.json"), SEQUENCE_TOKENS)
-    pieces = stored(cut.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens"), "pieces")
+    pieces = stored(cut.withColumn("piece", F.monotonically_increasing_id()), "pieces")
     requests: dict[str, tuple[Column, int]] = {
         "tokens": (F.col("length"), SEQUENCE_TOKENS),
         "segments": (F.lit(1), SEQUENCE_SEGMENTS),
         "loss_tokens": (F.col("length"), SEQUENCE_TOKENS),
     }
-    return packing.pack(pieces, ["doc_id", "start"], requests)
+    placed = packing.pack(pieces.drop("ids"), ["doc_id", "start"], requests)
+    return placed.hint("shuffle_hash").join(pieces.select("piece", "ids"), "piece").select(
+        "doc_id", "start", "length", "doc_tokens", "ids", "sequence_id", "offset")
 
 
 def exact_duplicates(spark: SparkSession, base: str) -> DataFrame:

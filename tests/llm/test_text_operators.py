@@ -121,6 +121,16 @@ def test_packed_pieces_hold_every_token_once(docs, texts):
         assert rows.length.sum() <= 64 and len(rows) <= 3 and rows.offset.tolist() == (rows.length.cumsum() - rows.length).tolist()
 
 
+def test_packed_documents_keep_their_tokens(docs, texts):
+    from tokenizers import Tokenizer
+
+    tokenizer = Tokenizer.from_str(jobs.vocabulary("byte_bpe_50k.json").decode())
+    ids = {}
+    for r in sorted(jobs.pack_documents(docs).collect(), key=lambda r: r.start):
+        ids[r.doc_id] = ids.get(r.doc_id, []) + np.frombuffer(r.ids, "<u4").tolist()
+    assert ids == {i: [*tokenizer.encode(t or "", add_special_tokens=False).ids, 1] for i, t in enumerate(texts)}
+
+
 def test_greedy_piece_counts():
     rng = random.Random(2)
     spell = lambda most: "".join(rng.choices("abc", k=rng.randint(1, most)))
