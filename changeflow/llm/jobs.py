@@ -38,18 +38,8 @@ def bpe_round_trip(spark: SparkSession, base: str) -> DataFrame:
 
 
 def word_piece_counts(spark: SparkSession, base: str) -> DataFrame:
-    """Words and greedy word pieces of every document, with the byte-level vocabulary's pieces.
-
-    Pieces that carry a leading space in the vocabulary begin words, the others follow.
-    """
-    pieces = []
-    for piece in packing.byte_pieces(vocabulary("byte_bpe_50k.json")):
-        try:
-            pieces.append(piece.decode())
-        except UnicodeDecodeError:  # part of a character
-            continue
-    starts = [p[1:] for p in pieces if p[0] == " "]
-    return token_counts.count_pieces(table(spark, base, "documents"), starts, [p for p in pieces if p[0] != " "])
+    """Words and greedy word pieces of every document, with the byte-level vocabulary's pieces."""
+    return token_counts.count_pieces(table(spark, base, "documents"), list(packing.byte_pieces(vocabulary("byte_bpe_50k.json"))))
 
 
 def packed_sequences(spark: SparkSession, base: str) -> DataFrame:

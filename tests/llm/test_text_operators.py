@@ -148,6 +148,20 @@ def test_greedy_piece_counts():
             assert counter.count(word) == pieces, (starts, inner, word)
 
 
+def test_every_script_is_spelled_in_pieces(spark):
+    pieces = packing.byte_pieces(jobs.vocabulary("byte_bpe_50k.json"))
+
+    def greedy(word):
+        left, n = b" " + word.encode(), 0
+        while left:
+            left, n = left[max(k for k in range(1, len(left) + 1) if left[:k] in pieces) :], n + 1
+        return n
+
+    texts = ["l'été déjà größer naïveté", "Предложение из слов", "这是一个没有空格的句子 ประโยคภาษาไทย 日本語の文 한국어", "plain words, zzxqj 12345678", " \n", None]
+    rows = token_counts.count_pieces(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), list(pieces)).collect()
+    assert {r.doc_id: (r.n_words, r.n_tokens) for r in rows} == {i: (len(words(t)), sum(map(greedy, words(t)))) for i, t in enumerate(texts)}
+
+
 def test_plain_personal_data_matches_the_patterns():
     def brute(t):
         found = [(m.start(), 0, m.end()) for m in re.finditer(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", t)]
