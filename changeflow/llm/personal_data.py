@@ -9,7 +9,9 @@ mapped back to the characters of the source.
 from __future__ import annotations
 
 import re
+from bisect import bisect_right
 from collections.abc import Iterable, Iterator
+from operator import itemgetter
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -28,7 +30,7 @@ CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 
 DIGITS = {"zero": "0", "oh": "0", "one": "1", "two": "2", "three": "3", "four": "4", "five": "5", "six": "6", "seven": "7", "eight": "8", "nine": "9"}
-DIGIT = "(?:" + "|".join(DIGITS) + ")"
+DIGIT = "(?a:" + "|".join(DIGITS) + ")"
 #: Cyrillic and Greek letters, and the Latin ones that they look like.
 LOOKALIKES = str.maketrans("АВЕКМНОРСТХаеорсухіјѕΑΒΕΖΗΙΚΜΝΟΡΤΥΧο", "ABEKMHOPCTXaeopcyxijsABEZHIKMNOPTYXo")
 #: Full-width forms of the printable ASCII characters.
@@ -45,8 +47,8 @@ REWRITES = (
 )
 #: An "at" without brackets only counts before spoken dots and a usual top-level domain.
 SPOKEN_AT = re.compile(rf"\s+at\s+(?=[a-z0-9-]+(?:{DOT}[a-z0-9-]+)*{DOT}(?:com|org|net|edu|gov|info|[a-z][a-z])\b)", re.I)
-#: Texts without any of this have nothing to rewrite.
-DISGUISED = (r"(?i)[\[({<]\s*(?:at|dot)\s*[\])}>]|\sat\s+[a-z0-9-]+\s+dot\s|(?:\b" + DIGIT + r"[\s,-]+){6}"
+#: Texts without any of this have nothing to rewrite. An "at" without brackets needs a "dot" after it.
+DISGUISED = (r"(?i)\b(?:dot|" + "|".join(DIGITS) + r")\b|[\[({<][^a-z0-9]*at\b|\bplu[sſ][^a-z0-9]+[0-9]"
              "|[！-～Α-οЀ-ӿ]")
 
 
@@ -84,29 +86,39 @@ def plain_spans(text: str) -> list[Span]:
     return sorted(spans)
 
 
-def _rewrite(text: str, places: list[tuple[int, int]], pattern: re.Pattern, to) -> tuple[str, list[tuple[int, int]]]:
-    """Replace matches by one character each; ``places`` are the source ranges of the characters."""
-    parts, kept, last = [], [], 0
+def _rewrite(text: str, pattern: re.Pattern, to) -> tuple[str, list[tuple[int, int, int]]]:
+    """Replace matches by one character each; also returns where each one stands and the range it replaces."""
+    parts, moved, last, shorter = [], [], 0, 0
     for m in pattern.finditer(text):
-        parts += text[last : m.start()], to(m)
-        kept += places[last : m.start()]
-        kept.append((places[m.start()][0], places[m.end() - 1][1]))
-        last = m.end()
-    return "".join(parts) + text[last:], kept + places[last:]
+        start, end = m.span()
+        parts += text[last:start], to(m)
+        moved.append((start - shorter, start, end))
+        last, shorter = end, shorter + end - start - 1
+    return "".join(parts) + text[last:] if moved else text, moved
+
+
+def _source(start: int, end: int, rewrites: list[list[tuple[int, int, int]]]) -> tuple[int, int]:
+    """The range of the source that a range of the rewritten text comes from."""
+    for moved in reversed(rewrites):
+        ends = []
+        for place in (start, end - 1):
+            i = bisect_right(moved, place, key=itemgetter(0)) - 1
+            at, low, high = moved[i] if i >= 0 else (-1, -1, 0)
+            ends.append((low, high) if place == at else (place - at - 1 + high, place - at + high))
+        start, end = ends[0][0], ends[1][1]
+    return start, end
 
 
 def disguised_spans(text: str, plain: list[Span]) -> list[Span]:
     """Identifiers that only show after rewriting, apart from those that overlap a plain one."""
-    clear, places = text.translate(LOOKALIKES), [(i, i + 1) for i in range(len(text))]
-    clear, places = _rewrite(clear, places, SPOKEN_AT, lambda m: "@")
-    for pattern, to in REWRITES:
-        clear, places = _rewrite(clear, places, pattern, to)
-    found, taken = [], [(start, end) for start, _, end in plain]
-    for start, kind, end in plain_spans(clear):
-        start, end = places[start][0], places[end - 1][1]
-        if not any(start < e and s < end for s, e in taken):
-            found.append((start, kind, end))
-    return found
+    clear, rewrites = text if text.isascii() else text.translate(LOOKALIKES), []
+    for pattern, to in ((SPOKEN_AT, lambda m: "@"), *REWRITES):
+        clear, moved = _rewrite(clear, pattern, to)
+        if moved:
+            rewrites.append(moved)
+    return [] if clear == text else [
+        (start, kind, end) for first, kind, last in plain_spans(clear)
+        for start, end in [_source(first, last, rewrites)] if not any(start < e and s < end for s, _, e in plain)]
 
 
 def _written(spans: list[Span]) -> str:

@@ -181,6 +181,13 @@ def test_plain_personal_data_matches_the_patterns():
     ("call plus one five five five one two three four five six seven ok", "phone", "plus one five five five one two three four five six seven"),
     ("ｊｏ＠ｅｘａｍｐｌｅ．ｃｏｍ x", "email", "ｊｏ＠ｅｘａｍｐｌｅ．ｃｏｍ"),
     ("jоhn@exаmple.com", "email", "jоhn@exаmple.com"),
+    ("to jo@example dot com now", "email", "jo@example dot com"),
+    ("to jo{at}example.com now", "email", "jo{at}example.com"),
+    ("to jo at example\u00a0dot\u00a0com now", "email", "jo at example\u00a0dot\u00a0com"),
+    ("host 192 dot 168 dot 1 dot 1 is up", "ip", "192 dot 168 dot 1 dot 1"),
+    ("call plus 1 555 123 4567 now", "phone", "plus 1 555 123 4567"),
+    ("call +1 555 12 three 4 five 67 now", "phone", "+1 555 12 three 4 five 67"),
+    ("fıve of them", None, None),
     ("he sat at night dot there", None, None),
 ])
 def test_disguised_personal_data(spark, text, kind, span):
