@@ -110,7 +110,7 @@ def _source(start: int, end: int, rewrites: list[list[tuple[int, int, int]]]) ->
 
 
 def disguised_spans(text: str, plain: list[Span]) -> list[Span]:
-    """Identifiers that only show after rewriting, apart from those that overlap a plain one."""
+    """Identifiers that only show after rewriting, apart from those that lie within plain ones."""
     clear, rewrites = text if text.isascii() else text.translate(LOOKALIKES), []
     for pattern, to in ((SPOKEN_AT, lambda m: "@"), *REWRITES):
         clear, moved = _rewrite(clear, pattern, to)
@@ -118,7 +118,7 @@ def disguised_spans(text: str, plain: list[Span]) -> list[Span]:
             rewrites.append(moved)
     return [] if clear == text else [
         (start, kind, end) for first, kind, last in plain_spans(clear)
-        for start, end in [_source(first, last, rewrites)] if not any(start < e and s < end for s, _, e in plain)]
+        for start, end in [_source(first, last, rewrites)] if not any(s <= start and end <= e for s, _, e in plain)]
 
 
 def _written(spans: list[Span]) -> str:

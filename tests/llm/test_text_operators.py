@@ -197,6 +197,14 @@ def test_disguised_personal_data(spark, text, kind, span):
     assert personal_data.redact(frame).first().text == (text.replace(span, f"[{kind}]") if kind else text)
 
 
+def test_disguise_inside_a_plain_match(spark):
+    """A made-up address with a Cyrillic o, of which only the end matches plainly."""
+    frame = spark.createDataFrame([(1, "to jоhn@example.com now")], "doc_id long, text string")
+    found = personal_data.find(frame).first()
+    assert (found.n_email, found.plain, found.spans) == (1, "email:5:19", "email:3:19,email:5:19")
+    assert personal_data.redact(frame).first().text == "to [email] now"
+
+
 def test_near_duplicate_lines(spark):
     line = "the quick brown fox jumps over a lazy dog near the old river bank, where it looks for something warm to eat before the night comes today"
     rows = [(1, f"{line}\nshort one"), (2, f"Other words stand in this line, as many as needed.\n{line.replace('today', 'again')}"), (3, None), (4, f"short one\n{line}\n{line}")]
