@@ -1,10 +1,9 @@
 """Remove lines that nearly repeat another line of the corpus.
 
-A line's signature is made of its character shingles: up to nine characters from
-the start of every word and three from the next one. The smallest hashes of a
-line are a MinHash sample; lines that share two of their four smallest are
-compared by the exact Jaccard similarity of all shingles. Of each group of
-linked lines one stays.
+Lines are compared regardless of case and spacing. They are compared by their overlapping character
+shingles: the smallest hashes of a line are a MinHash sample, and lines that
+share four of their seven smallest are compared by the exact Jaccard similarity
+of all shingles. Of each group of linked lines one stays.
 """
 
 from __future__ import annotations
@@ -17,19 +16,27 @@ from pyspark.sql import functions as F
 from changeflow.llm.common import let, match_ids, stored
 from changeflow.llm.components import linked_groups
 
-#: Letters of scripts written without spaces; each counts as a word.
-LETTER_WORDS = "[฀-໿က-႟ក-៿぀-퟿]"
-#: A shorter line is never taken for a repetition.
-LEAST_SHINGLES = 5
-SMALLEST = 4
+#: Characters of a shingle; a shorter line is never taken for a repetition.
+SHINGLE_CHARS = 5
+SMALLEST, SHARED = 7, 4
 
 
-def shingles(line: Column) -> Column:
-    """Sorted distinct 32-bit hashes of a line's shingles, regardless of case and spacing."""
-    text = F.translate(F.lower(line), "\t", " ")
-    text = F.when(text.rlike(LETTER_WORDS), F.regexp_replace(text, f"({LETTER_WORDS})", " $1 ")).otherwise(text)
-    return let(F.array_remove(F.split(text, " "), ""), lambda words: F.sort_array(F.array_distinct(F.transform(
-        words, lambda word, i: F.hash(F.substring(word, 1, 9), F.substring(F.get(words, i + 1), 1, 3))))))
+def normal(line: Column) -> Column:
+    """A line in lower case, with single spaces between its words."""
+    return F.trim(F.regexp_replace(F.lower(line), r"\s{2,}|[^\S ]", " "))
+
+
+def shingles(text: Column) -> Column:
+    """Sorted distinct 32-bit hashes of all character shingles of a normal line."""
+    found = F.regexp_extract_all(text, F.lit(f"(?s)(?=(.{{{SHINGLE_CHARS}}}))"), 1)
+    return F.sort_array(F.array_distinct(F.transform(found, lambda shingle: F.hash(shingle))))
+
+
+def bands(sample: Column) -> Column:
+    """A key for every choice of SHARED hashes of a sample; a smaller sample has one key, of all its hashes."""
+    first, *others = combinations(range(SMALLEST), SHARED)
+    key = lambda places: F.xxhash64(*(F.get(sample, F.lit(i)) for i in places))
+    return F.array_compact(F.array(key(first), *(F.when(F.size(sample) > places[-1], key(places)) for places in others)))
 
 
 def repeated_lines(docs: DataFrame, similarity: float = 0.8, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -39,17 +46,16 @@ def repeated_lines(docs: DataFrame, similarity: float = 0.8, id_column: str = "d
     numbers of the lines to drop, from 0. Lines are split at line feeds. Of
     lines linked by a similarity of at least ``similarity``, directly or through
     others, the one in the document with the smallest id stays, there the first.
-    Lines with fewer than LEAST_SHINGLES shingles stay. A null text has no
-    lines. Rows that repeat an id are one document. Pairs of lines at a
-    similarity of 0.8 are found with a chance of 97 %, at 0.9 of over 99 %.
+    Lines shorter than a shingle stay. A null text has no lines.
+    Rows that repeat an id are one document. Equal lines are always found, pairs
+    of lines at a similarity of 0.8 with a chance of 99 %.
     """
     lines = docs.select(F.col(id_column).alias("doc"), F.posexplode(F.split(text_column, "\n")).alias("line_no", "line"))
-    keyed = lines.withColumn("line_key", F.xxhash64(F.lower("line")))
-    sample = let(shingles(F.col("line")), lambda s: F.when(F.size(s) >= LEAST_SHINGLES, F.struct(F.size(s).alias("n"), F.slice(s, 1, SMALLEST).alias("sample"))))
+    keyed = lines.withColumn("line", normal(F.col("line"))).filter(F.length("line") >= SHINGLE_CHARS).withColumn("line_key", F.xxhash64("line"))
+    sample = let(shingles(F.col("line")), lambda s: F.struct(F.size(s).alias("n"), F.slice(s, 1, SMALLEST).alias("sample")))
     keyed_sample = stored(keyed.select("doc", "line_no", "line_key", sample.alias("s")).select("doc", "line_no", "line_key", "s.n", "s.sample"), "line-samples")
-    bands = F.array(*(F.xxhash64(F.col("sample")[i], F.col("sample")[j]) for i, j in combinations(range(SMALLEST), 2)))
-    distinct = keyed_sample.filter("sample is not null").dropDuplicates(["line_key"])
-    shared = stored(distinct.select(F.explode(bands).alias("band"), F.col("line_key").alias("node"), "n"), "line-bands")
+    distinct = keyed_sample.filter("n > 0").dropDuplicates(["line_key"])
+    shared = stored(distinct.select(F.explode(bands(F.col("sample"))).alias("band"), F.col("line_key").alias("node"), "n"), "line-bands")
     shared = stored(shared.join(shared.groupBy("band").count().filter("count > 1").select("band"), "band"), "shared-bands")
     near = stored(shared.select(F.col("node").alias("line_key")).distinct(), "near-lines")
     sets = stored(match_ids(keyed.select("line_key", "line"), near, "line_key", "left_semi").dropDuplicates(["line_key"])
@@ -63,12 +69,11 @@ def repeated_lines(docs: DataFrame, similarity: float = 0.8, id_column: str = "d
 
     alike = f"least(n_a, n_b) >= {similarity} * greatest(n_a, n_b)"  # sets of too different sizes can't reach the similarity
     groups = linked_groups(shared, ["band"], verify, ["n"], alike).withColumnRenamed("node", "line_key")
-    long = keyed_sample.filter("sample is not null").select("doc", "line_no", "line_key")
-    first = long.groupBy("line_key").agg(F.count("*").alias("n"), F.min(F.struct("doc", "line_no")).alias("first")).join(groups, "line_key", "left")
+    first = keyed_sample.groupBy("line_key").agg(F.count("*").alias("n"), F.min(F.struct("doc", "line_no")).alias("first")).join(groups, "line_key", "left")
     first = stored(first.withColumn("group", F.coalesce("component", "line_key")), "first-lines")
     kept = first.groupBy("group").agg(F.sum("n").alias("n"), F.min("first").alias("kept")).filter("n > 1")
     kept = stored(first.select("line_key", "group").join(kept, "group").select("line_key", "kept"), "kept-lines")
-    dropped = long.join(kept, "line_key").filter(~F.struct("doc", "line_no").eqNullSafe(F.col("kept"))).select("doc", "line_no", F.lit(1).alias("drop"))
+    dropped = keyed_sample.join(kept, "line_key").filter(~F.struct("doc", "line_no").eqNullSafe(F.col("kept"))).select("doc", "line_no", F.lit(1).alias("drop"))
     counted = docs.select(F.col(id_column).alias("doc"), F.coalesce(F.size(F.split(text_column, "\n")), F.lit(0)).cast("long").alias("n_lines"))
     gone = dropped.groupBy("doc").agg(F.array_sort(F.collect_set("line_no")).alias("dropped")).withColumnRenamed("doc", "of")
     rows = counted.withColumn("n_lines", F.greatest("n_lines", F.lit(0))).join(gone, F.col("doc").eqNullSafe(F.col("of")), "left")

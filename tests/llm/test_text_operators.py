@@ -209,7 +209,17 @@ def test_near_duplicate_lines(spark):
     line = "the quick brown fox jumps over a lazy dog near the old river bank, where it looks for something warm to eat before the night comes today"
     rows = [(1, f"{line}\nshort one"), (2, f"Other words stand in this line, as many as needed.\n{line.replace('today', 'again')}"), (3, None), (4, f"short one\n{line}\n{line}")]
     got = {r.doc_id: (r.n_lines, r.dropped) for r in line_dedup.repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
-    assert got == {1: (2, []), 2: (2, [1]), 3: (0, []), 4: (3, [1, 2])}
+    assert got == {1: (2, []), 2: (2, [1]), 3: (0, []), 4: (3, [0, 1, 2])}
+
+
+def test_lines_are_compared_in_all_their_characters(spark):
+    """Made-up lines: a letter changed within a word, long numbers that differ at the end, short and blank lines."""
+    edited = "considerable improvements throughout several neighbouring municipalities"
+    number = "reference 12345678901234567890"
+    rows = [(1, f"{edited}\n{number}1111111111111111 a b c d\nOk\n\nRead  more"), (2, f"{edited.replace('several', 'sevural')}\n{number}2222222222222222 a b c d\nok\n\nread more\n好的"),
+            (3, "aaaaaa\n好的\nno"), (4, "aaaaaaa\nnot")]
+    got = {r.doc_id: r.dropped for r in line_dedup.repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == {1: [], 2: [0, 4], 3: [], 4: [0]}
 
 
 def test_held_out_accuracy(spark, sf001):
