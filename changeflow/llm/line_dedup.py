@@ -1,6 +1,7 @@
 """Remove lines that nearly repeat another line of the corpus.
 
-Lines are compared regardless of case and spacing. They are compared by their overlapping character
+Lines are compared regardless of case and spacing. Equal lines belong together
+whatever their length. Other lines are compared by their overlapping character
 shingles: the smallest hashes of a line are a MinHash sample, and lines that
 share four of their seven smallest are compared by the exact Jaccard similarity
 of all shingles. Of each group of linked lines one stays.
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 from changeflow.llm.common import let, match_ids, stored
 from changeflow.llm.components import linked_groups
 
-#: Characters of a shingle; a shorter line is never taken for a repetition.
+#: Characters of a shingle; a shorter line only repeats lines that are equal to it.
 SHINGLE_CHARS = 5
 SMALLEST, SHARED = 7, 4
 
@@ -46,12 +47,12 @@ def repeated_lines(docs: DataFrame, similarity: float = 0.8, id_column: str = "d
     numbers of the lines to drop, from 0. Lines are split at line feeds. Of
     lines linked by a similarity of at least ``similarity``, directly or through
     others, the one in the document with the smallest id stays, there the first.
-    Lines shorter than a shingle stay. A null text has no lines.
+    Blank lines stay, as they only set others apart. A null text has no lines.
     Rows that repeat an id are one document. Equal lines are always found, pairs
     of lines at a similarity of 0.8 with a chance of 99 %.
     """
     lines = docs.select(F.col(id_column).alias("doc"), F.posexplode(F.split(text_column, "\n")).alias("line_no", "line"))
-    keyed = lines.withColumn("line", normal(F.col("line"))).filter(F.length("line") >= SHINGLE_CHARS).withColumn("line_key", F.xxhash64("line"))
+    keyed = lines.withColumn("line", normal(F.col("line"))).filter("line <> ''").withColumn("line_key", F.xxhash64("line"))
     sample = let(shingles(F.col("line")), lambda s: F.struct(F.size(s).alias("n"), F.slice(s, 1, SMALLEST).alias("sample")))
     keyed_sample = stored(keyed.select("doc", "line_no", "line_key", sample.alias("s")).select("doc", "line_no", "line_key", "s.n", "s.sample"), "line-samples")
     distinct = keyed_sample.filter("n > 0").dropDuplicates(["line_key"])

@@ -219,7 +219,7 @@ def test_lines_are_compared_in_all_their_characters(spark):
     rows = [(1, f"{edited}\n{number}1111111111111111 a b c d\nOk\n\nRead  more"), (2, f"{edited.replace('several', 'sevural')}\n{number}2222222222222222 a b c d\nok\n\nread more\n好的"),
             (3, "aaaaaa\n好的\nno"), (4, "aaaaaaa\nnot")]
     got = {r.doc_id: r.dropped for r in line_dedup.repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
-    assert got == {1: [], 2: [0, 4], 3: [], 4: [0]}
+    assert got == {1: [], 2: [0, 2, 4], 3: [1], 4: [0]}
 
 
 def test_held_out_accuracy(spark, sf001):
