@@ -46,7 +46,7 @@ REWRITES = (
     (re.compile(rf"(?<=[A-Za-z0-9]){OPEN}at{CLOSE}(?=[A-Za-z0-9])", re.I), lambda m: "@"),
 )
 #: An "at" without brackets only counts before spoken dots and a usual top-level domain.
-SPOKEN_AT = re.compile(rf"\s+at\s+(?=[a-z0-9-]+(?:{DOT}[a-z0-9-]+)*{DOT}(?:com|org|net|edu|gov|info|[a-z][a-z])\b)", re.I)
+SPOKEN_AT = re.compile(rf"(?<!\s)\s+at\s+(?=[a-z0-9-]+(?:{DOT}[a-z0-9-]+)*{DOT}(?:com|org|net|edu|gov|info|[a-z][a-z])\b)", re.I)
 #: Texts without any of this have nothing to rewrite. An "at" without brackets needs a "dot" after it.
 DISGUISED = (r"(?i)\b(?:dot|" + "|".join(DIGITS) + r")\b|[\[({<][^a-z0-9]*at\b|\bplu[sſ][^a-z0-9]+[0-9]"
              "|[！-～Α-οЀ-ӿ]")
