@@ -15,7 +15,8 @@ Two layers live here:
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import uuid
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -68,7 +69,7 @@ def insert_rows(records: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """
     valid = records.where(F.is_valid_utf8(F.col("value")))
     parsed = parse_envelope(F.col("value").cast("string"), images=False, source=False, transaction=False)
-    shaped = valid.select(*keep, parse_once(parsed).alias("_parsed")).where(F.size("_parsed") == 1)
+    shaped = valid.select(*keep, parse_once(parsed).alias("_parsed")).where(_alone(F.col("_parsed"), lambda end: end["_end"]))
     payload = F.col("_parsed")[0]["payload"]
     fields = shaped.select(*keep, payload["op"].alias("op"), payload["ts_ms"].alias("ts_ms"))
     return event_time(fields.where(F.col("op").isin("c")))
@@ -94,26 +95,35 @@ def parse_once(parsed: Column) -> Column:
 
 
 def parse_envelope(text: Column, **parts: bool) -> Column:
-    """Parse a JSON text strictly, as the elements of an array.
+    """Parse a JSON text strictly, as the first element of an array.
 
-    One envelope gives one element. Text after the value, a second value or any
-    malformed part gives null or another number of elements; so does a value
-    that is no object (see :func:`is_json`).
+    A second element with a mark that no stored text can know must follow it and
+    end the array (see :func:`is_json`). Text after the value, further values, a
+    bracket that closes the array early or any malformed part break that; a value
+    that is no object gives null.
     """
-    return F.from_json(_bracketed(text), f"array<{_type_text(envelope_schema(**parts))}>", _STRICT)
+    return parse_strictly(text, _type_text(envelope_schema(**parts)))
+
+
+def parse_strictly(text: Column, element: str) -> Column:
+    """``[value, mark]`` of a JSON object text, as an array of the struct type ``element``, which has an ``_end`` member."""
+    return F.from_json(F.concat(F.lit("["), text, F.lit(f',{{"_end":"{_END}"}}]')), f"array<{element}>", _STRICT)
 
 
 def is_json(text: Column, parsed: Column) -> Column:
     """Whether ``text`` is one valid JSON value; only what gave no envelope is looked at again."""
-    other = F.coalesce(F.size(F.from_json(_bracketed(text), "array<string>", _STRICT)) == 1, F.lit(False))
-    return F.when(parsed.isNull(), other).otherwise(F.size(parsed) == 1)
+    other = F.from_json(F.concat(F.lit("["), text, F.lit(f',"{_END}"]')), "array<string>", _STRICT)
+    return F.when(parsed.isNull(), _alone(other, lambda end: end)).otherwise(_alone(parsed, lambda end: end["_end"]))
 
 
+#: Ends every parsed array. It is drawn anew in each process, so no stored value can hold it.
+_END = uuid.uuid4().hex
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": CORRUPT_COLUMN}
 
 
-def _bracketed(text: Column) -> Column:
-    return F.concat(F.lit("["), text, F.lit("]"))
+def _alone(parsed: Column, mark: Callable[[Column], Column]) -> Column:
+    """Whether exactly one value stands before the end mark."""
+    return F.coalesce((F.size(parsed) == 2) & (mark(F.get(parsed, F.lit(1))) == _END), F.lit(False))
 
 
 def _type_text(schema) -> str:

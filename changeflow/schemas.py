@@ -54,6 +54,7 @@ def envelope_schema(images: bool = True, source: bool = True, transaction: bool
     return T.StructType(
         [
             T.StructField("payload", T.StructType(payload)),
+            T.StructField("_end", _TEXT),
             T.StructField(CORRUPT_COLUMN, _TEXT),
         ]
     )

@@ -29,6 +29,10 @@ EDGE_CASES = [
     ('{"payload":{"op":"c","ts_ms":1000}} x', None, "not_json"),
     ('{"payload":{"op":"c","ts_ms":1000}}{"a":1}', None, "not_json"),
     ('{"payload":{"op":"c","ts_ms":1000}},{"payload":{}}', None, "not_json"),
+    ('{"payload":{"op":"c","ts_ms":1000}}]', None, "not_json"),
+    ('{"payload":{"op":"c","ts_ms":1000}}] any text', None, "not_json"),
+    ('{"payload":{"op":"c","ts_ms":1000}}],[{"a":1}', None, "not_json"),
+    ('5]', None, "not_json"),
     ("{'payload':{'op':'c','ts_ms':1000}}", None, "not_json"),
     ('{"payload":{"op":"c","ts_ms":NaN}}', None, "not_json"),
     ("5", None, "no_payload"),
