@@ -94,11 +94,17 @@ def key_lineage(spark: SparkSession, base: str) -> DataFrame:
 
 def follow_moves(ev: DataFrame) -> DataFrame:
     """Final id and hop count of every moved row id, from decoded change events (see :func:`key_lineage`)."""
-    spark = ev.sparkSession
     ev = ev.select(image_id(F.col("before")).alias("src"), image_id(F.col("after")).alias("dst"), "lsn")
     moves = ev.where(F.col("src").isNotNull() & F.col("dst").isNotNull() & (F.col("src") != F.col("dst")))
-    edges = moves.groupBy("src").agg(F.max_by("dst", F.struct("lsn", "dst")).alias("dst"))
-    shared_dir(spark)
+    return follow_links(moves.groupBy("src").agg(F.max_by("dst", F.struct("lsn", "dst")).alias("dst")))
+
+
+def follow_links(edges: DataFrame) -> DataFrame:
+    """Where each ``src`` leads by following ``src -> dst``, and in how many steps; null if it runs into a cycle.
+
+    ``edges`` has one row per ``src``.
+    """
+    shared_dir(edges.sparkSession)
     state = edges.select(F.col("src").alias("id"), F.col("dst").alias("ptr"), F.lit(1).alias("hops"))
     domain = edges.select(F.col("src").alias("_k"))
     state = state.join(domain, state.ptr == domain._k, "left").select(
