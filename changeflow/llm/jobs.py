@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from changeflow.llm import bpe_codec, exact_dedup, language_id, line_dedup, ngram_join, packing, personal_data, quality_classifier, quality_rules, token_counts
+from changeflow.llm import bpe_codec, exact_dedup, language_id, line_dedup, ngram_join, packing, personal_data, prefix_tree, quality_classifier, quality_rules, token_counts
 from changeflow.session import table_path
 
 GOOD_SCORE = 0.3
@@ -116,3 +116,12 @@ def personal_data_spans(spark: SparkSession, base: str) -> DataFrame:
     found = personal_data.find(table(spark, base, "documents"))
     counts = [f"n_{kind}" for kind in personal_data.KINDS]
     return found.select("doc_id", *counts, F.sha2("plain", 256).alias("base_sha256"), "spans")
+
+
+def prefix_summary(turns: DataFrame, conversations: DataFrame | None = None) -> DataFrame:
+    """Nodes of the conversations' prefix tree, with a digest of the ids that end at each."""
+    nodes, ends = prefix_tree.prefix_nodes(turns, conversations)
+    digests = prefix_tree.end_digests(ends)
+    same = nodes["conv_id"].eqNullSafe(digests["conv_id"]) & (nodes["depth"] == digests["depth"])
+    return nodes.join(digests, same, "left").select(
+        *(nodes[c] for c in nodes.columns), F.coalesce("ends_sha256", F.sha2(F.lit(""), 256)).alias("ends_sha256"))
