@@ -11,7 +11,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from changeflow.llm import bpe_codec, exact_dedup, language_id, line_dedup, ngram_join, packing, personal_data, prefix_tree, quality_classifier, quality_rules, token_counts
+from changeflow.llm import (bpe_codec, exact_dedup, language_id, lexical_search, line_dedup, ngram_join, packing, personal_data, prefix_tree,
+                            quality_classifier, quality_rules, secret_scan, token_counts)
 from changeflow.session import table_path
 
 GOOD_SCORE = 0.3
@@ -125,3 +126,14 @@ def prefix_summary(turns: DataFrame, conversations: DataFrame | None = None) ->
     same = nodes["conv_id"].eqNullSafe(digests["conv_id"]) & (nodes["depth"] == digests["depth"])
     return nodes.join(digests, same, "left").select(
         *(nodes[c] for c in nodes.columns), F.coalesce("ends_sha256", F.sha2(F.lit(""), 256)).alias("ends_sha256"))
+
+
+def benchmark_matches(spark: SparkSession, base: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return lexical_search.search(table(spark, base, "documents"), table(spark, base, "benchmark"))
+
+
+def secret_spans(spark: SparkSession, base: str) -> DataFrame:
+    """Where every document holds credentials, with a digest of the plainly recognised ones."""
+    found = secret_scan.scan(table(spark, base, "documents"))
+    return found.select("doc_id", "n_assign", "n_access", "n_hex", F.sha2("plain", 256).alias("base_sha256"), "spans", "n_live", "n_copied", "most_repositories")
