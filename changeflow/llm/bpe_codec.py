@@ -1,9 +1,9 @@
 """Encode and decode texts with a word-level BPE vocabulary.
 
 A vocabulary that ends each word with a marker and drops white space never
-merges across words, so a text's ids are those of its words in turn. Each slice
-of a task therefore keeps a table of its distinct words, encodes every distinct
-word once and joins ids and pieces back by word position.
+merges across words, so a text's ids are those of its words in turn. Each task
+therefore keeps a table of the distinct words it has met, encodes every one of
+them once and joins ids and pieces back by word position.
 """
 
 from __future__ import annotations
@@ -19,10 +19,53 @@ from pyspark.sql import types as T
 from changeflow.llm.common import binary_array, spread, strings, text_slices, word_table
 
 
+#: Bytes of text handled at a time.
+SLICE = 1 << 20
+#: Distinct words that a task keeps encoded; beyond that it starts a new table.
+TABLE_WORDS = 100_000
 #: Distinct words encoded at a time; the library's results take far more memory than the ids.
 WORDS = 20_000
 
 
+class WordTable:
+    """Ids and spelled pieces of the words that a task has met, each encoded once."""
+
+    def __init__(self, vocabulary: bytes, most: int = TABLE_WORDS):
+        from tokenizers import Tokenizer
+
+        self.tokenizer = Tokenizer.from_str(vocabulary.decode())
+        self.tokenizer.no_truncation()
+        self.tokenizer.no_padding()
+        size = self.tokenizer.get_vocab_size(with_added_tokens=True)
+        self.pieces = pa.array([self.tokenizer.id_to_token(i) or "" for i in range(size)])
+        self.most = most
+        self._empty()
+
+    def _empty(self) -> None:
+        self.words = self.spelled = pa.array([], pa.string())
+        self.ids, self.starts, self.lengths = np.zeros(0, np.uint32), np.zeros(0, np.int64), np.zeros(0, np.int64)
+
+    def places(self, words: pa.Array) -> np.ndarray:
+        """Where distinct ``words`` stand in the table, after adding those that it lacks."""
+        new = words.filter(pc.invert(pc.is_in(words, self.words)))
+        if len(self.words) and len(self.words) + len(new) > self.most:
+            self._empty()
+            new = words
+        for first in range(0, len(new), WORDS):
+            self._add(new.slice(first, WORDS))
+        return pc.index_in(words, self.words).to_numpy().astype(np.int64)
+
+    def _add(self, words: pa.Array) -> None:
+        coded = [x.ids for x in self.tokenizer.encode_batch_fast(strings(words), add_special_tokens=False)]
+        lengths = np.fromiter(map(len, coded), np.int64, len(coded))
+        ids = np.fromiter((i for found in coded for i in found), np.uint32, lengths.sum())
+        # the pieces of each distinct word are joined once
+        spelled = pc.binary_join(_lists(self.pieces.take(pa.array(ids)), np.append(0, np.cumsum(lengths))), " ")
+        self.words, self.spelled = pa.concat_arrays([self.words, words]), pa.concat_arrays([self.spelled, spelled])
+        self.starts = np.append(self.starts, len(self.ids) + np.cumsum(lengths) - lengths)
+        self.ids, self.lengths = np.append(self.ids, ids), np.append(self.lengths, lengths)
+
+
 def encode_decode(docs: DataFrame, vocabulary: bytes, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Ids and decoded text of every document.
 
@@ -40,28 +83,15 @@ def encode_decode(docs: DataFrame, vocabulary: bytes, id_column: str = "doc_id",
     ])
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        from tokenizers import Tokenizer
-
-        tokenizer = Tokenizer.from_str(vocabulary.decode())
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        size = tokenizer.get_vocab_size(with_added_tokens=True)
-        pieces = pa.array([tokenizer.id_to_token(i) or "" for i in range(size)])
-        for rows, text in text_slices(batches, text_column):
+        table = WordTable(vocabulary)
+        for rows, text in text_slices(batches, text_column, SLICE):
             words, codes, offsets = word_table(text)
-            sizes, parts = [np.zeros(0, np.int64)], [np.zeros(0, np.uint32)]
-            for first in range(0, len(words), WORDS):
-                coded = [x.ids for x in tokenizer.encode_batch_fast(strings(words.slice(first, WORDS)), add_special_tokens=False)]
-                sizes.append(np.fromiter(map(len, coded), np.int64, len(coded)))
-                parts.append(np.fromiter((i for ids in coded for i in ids), np.uint32))
-            lengths, table = np.concatenate(sizes), np.concatenate(parts)
-            starts = np.cumsum(lengths) - lengths
-            ids = table[spread(starts[codes], lengths[codes])]
-            ends = np.append(0, np.cumsum(lengths[codes]))[offsets]
-            # the pieces of each distinct word are joined once; words without ids leave no gap
-            spelled = pc.binary_join(_lists(pieces.take(pa.array(table)), np.append(0, np.cumsum(lengths))), " ")
-            some = lengths[codes] > 0
-            decoded = pc.binary_join(_lists(spelled.take(pa.array(codes[some])), np.append(0, np.cumsum(some))[offsets]), " ")
+            codes = table.places(words)[codes]
+            lengths = table.lengths[codes]
+            ids = table.ids[spread(table.starts[codes], lengths)]
+            ends = np.append(0, np.cumsum(lengths))[offsets]
+            some = lengths > 0  # words without ids leave no gap
+            decoded = pc.binary_join(_lists(table.spelled.take(pa.array(codes[some])), np.append(0, np.cumsum(some))[offsets]), " ")
             yield pa.RecordBatch.from_arrays(
                 [rows.column(id_column), binary_array(ids, ends), pa.array(np.diff(ends)), decoded], schema.names)
 

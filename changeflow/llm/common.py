@@ -7,6 +7,7 @@ from collections.abc import Callable, Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -34,6 +35,21 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def with_row_keys(rows: DataFrame, column: str, id_column: str = "doc_id") -> DataFrame:
+    """The rows with a key for each, a struct of the id, the file and the place in it.
+
+    Keys order rows by id first, and are the same whenever the files are read.
+    Rows that don't come straight from files are stored first.
+    """
+    def keyed(rows: DataFrame) -> DataFrame:
+        return rows.withColumn(column, F.struct(F.col(id_column).alias("id"), F.xxhash64("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("place")))
+
+    try:
+        return keyed(rows)
+    except AnalysisException:
+        return keyed(stored(rows, "rows"))
+
+
 def match_ids(rows: DataFrame, ids: DataFrame, column: str, how: str) -> DataFrame:
     """Semi or anti join of wide ``rows`` with a stored table of distinct ids.
 
@@ -44,8 +60,8 @@ def match_ids(rows: DataFrame, ids: DataFrame, column: str, how: str) -> DataFra
     return rows.join(F.broadcast(ids) if small else ids, column, how)
 
 
-def text_slices(batches: Iterable[pa.RecordBatch], column: str) -> Iterator[tuple[pa.RecordBatch, pa.Array]]:
-    """Cut Arrow batches into slices of about SLICE_BYTES of text.
+def text_slices(batches: Iterable[pa.RecordBatch], column: str, size: int = SLICE_BYTES) -> Iterator[tuple[pa.RecordBatch, pa.Array]]:
+    """Cut Arrow batches into slices of about ``size`` bytes of text.
 
     Yields each slice with its text column, nulls replaced by empty texts.
     """
@@ -55,7 +71,7 @@ def text_slices(batches: Iterable[pa.RecordBatch], column: str) -> Iterator[tupl
         start = 0
         while start < len(ends):
             before = ends[start - 1] if start else 0
-            stop = max(start + 1, int(np.searchsorted(ends, before + SLICE_BYTES, "right")))
+            stop = max(start + 1, int(np.searchsorted(ends, before + size, "right")))
             yield batch.slice(start, stop - start), text.slice(start, stop - start)
             start = stop
 

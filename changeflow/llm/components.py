@@ -48,7 +48,7 @@ def connected(links: DataFrame) -> DataFrame:
 
 
 def linked_groups(shared: DataFrame, keys: list[str], verify: Callable[[DataFrame], DataFrame], extra: Sequence[str] = (),
-                  possible: str = "true") -> DataFrame:
+                  possible: str = "true", typical: str = "0") -> DataFrame:
     """``node, component`` of all nodes linked by pairs that share a key and pass ``verify``.
 
     ``shared`` is a stored table with a row ``keys, node`` for each key of a node.
@@ -56,7 +56,9 @@ def linked_groups(shared: DataFrame, keys: list[str], verify: Callable[[DataFram
     are links. Nodes without a link are left out. ``possible`` is a symmetric
     condition on the ``extra`` columns of two nodes, with ``_a`` and ``_b`` after
     their names; every link must meet it under the smallest key that its nodes
-    share. Pairs that don't meet it are never verified.
+    share. Pairs that don't meet it are never verified. ``typical`` is high for nodes
+    that are like most others under their keys; such a node is the first centre, as
+    a text that many others were edited from links them all at once.
     """
     marks = [F.bit_xor(F.xxhash64("node", F.lit(i))).alias(f"mark_{i}") for i in range(2)]
     groups = shared.groupBy(*keys).agg(F.count("*").alias("n"), *marks).filter("n > 1")
@@ -65,7 +67,7 @@ def linked_groups(shared: DataFrame, keys: list[str], verify: Callable[[DataFram
     rows = stored(shared.join(stored(groups, "key-groups"), keys), "keyed-nodes")
     rows, links = rows.withColumn("part", F.col("node")), None
     for turn in range(CENTRE_ROUNDS):
-        centres = rows.groupBy(*keys).agg(F.min(F.struct(F.xxhash64("node", F.lit(turn)), "node", "part", *extra)).alias("c"))
+        centres = rows.groupBy(*keys).agg(F.min(F.struct(F.expr(f"-({typical})") if turn == 0 else F.lit(0), F.xxhash64("node", F.lit(turn)), "node", "part", *extra)).alias("c"))
         centres = centres.select(*keys, "c.node", "c.part", *(f"c.{c}" for c in extra)).toDF(*keys, *(f"{c}_b" for c in ("node", "part", *extra)))
         pairs = rows.withColumnsRenamed({c: f"{c}_a" for c in ("node", "part", *extra)}).join(stored(centres, "centres"), keys)
         pairs = pairs.filter(f"part_a <> part_b and {possible}").select(F.least("node_a", "node_b").alias("a"), F.greatest("node_a", "node_b").alias("b"))

@@ -67,8 +67,8 @@ def pack_documents(docs: DataFrame) -> DataFrame:
         "loss_tokens": (F.col("length"), SEQUENCE_TOKENS),
     }
     placed = packing.pack(pieces.drop("ids"), ["doc_id", "start"], requests)
-    return placed.hint("shuffle_hash").join(pieces.select("piece", "ids"), "piece").select(
-        "doc_id", "start", "length", "doc_tokens", "ids", "sequence_id", "offset")
+    return packing.wide_ids(placed.join(pieces.select("piece", "ids"), "piece").select(
+        "doc_id", "start", "length", "doc_tokens", "ids", "sequence_id", "offset"))
 
 
 def exact_duplicates(spark: SparkSession, base: str) -> DataFrame:

@@ -2,42 +2,81 @@
 
 Lines are compared regardless of case and spacing. Equal lines belong together
 whatever their length. Other lines are compared by their overlapping character
-shingles: the smallest hashes of a line are a MinHash sample, and lines that
-share four of their seven smallest are compared by the exact Jaccard similarity
-of all shingles. Of each group of linked lines one stays.
+shingles: MinHash values, taken in bands, find lines that may be alike, and their
+whole shingle sets are then compared exactly. Of each group of linked lines one stays.
 """
 
 from __future__ import annotations
 
-from itertools import combinations
+from collections.abc import Iterable, Iterator
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from changeflow.llm.common import let, match_ids, stored
+from changeflow.llm.common import binary_array, match_ids, spread, stored, strings, text_slices
 from changeflow.llm.components import linked_groups
 
 #: Characters of a shingle; a shorter line only repeats lines that are equal to it.
 SHINGLE_CHARS = 5
-SMALLEST, SHARED = 7, 4
-
-
-def normal(line: Column) -> Column:
-    """A line in lower case, with single spaces between its words."""
-    return F.trim(F.regexp_replace(F.lower(line), r"\s{2,}|[^\S ]", " "))
-
-
-def shingles(text: Column) -> Column:
-    """Sorted distinct 32-bit hashes of all character shingles of a normal line."""
-    found = F.regexp_extract_all(text, F.lit(f"(?s)(?=(.{{{SHINGLE_CHARS}}}))"), 1)
-    return F.sort_array(F.array_distinct(F.transform(found, lambda shingle: F.hash(shingle))))
-
-
-def bands(sample: Column) -> Column:
-    """A key for every choice of SHARED hashes of a sample; a smaller sample has one key, of all its hashes."""
-    first, *others = combinations(range(SMALLEST), SHARED)
-    key = lambda places: F.xxhash64(*(F.get(sample, F.lit(i)) for i in places))
-    return F.array_compact(F.array(key(first), *(F.when(F.size(sample) > places[-1], key(places)) for places in others)))
+#: With these, lines at a similarity of 0.8 share a band with a chance of 99 %.
+BANDS, BAND_VALUES = 9, 4
+#: Bytes of text handled at a time, and shingles.
+SLICE, CACHED = 1 << 19, 1 << 15
+MIX = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93, 0xA0761D6478BD642F], np.uint64)
+
+
+def normal_lines(text: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """All lines of the texts, in lower case with single spaces between words, and the offsets of the texts in them."""
+    lists = pc.split_pattern(text, "\n")
+    lines = pc.ascii_trim_whitespace(pc.replace_substring_regex(pc.utf8_lower(lists.flatten()), r"[\s\v]+", " "))
+    offsets = lists.offsets.to_numpy().astype(np.int64)
+    return lines, offsets - offsets[0]
+
+
+def _mixed(values: np.ndarray) -> np.ndarray:
+    values = (values ^ (values >> np.uint64(32))) * MIX[0]
+    return values ^ (values >> np.uint64(29))
+
+
+def shingles(lines: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """64-bit hashes of all character shingles of the lines in turn, and their number in each line."""
+    chars = np.frombuffer("".join(strings(lines)).encode("utf-32-le"), np.uint32).astype(np.uint64)
+    length = pc.utf8_length(lines).to_numpy().astype(np.int64)
+    count = np.maximum(length - SHINGLE_CHARS + 1, 0)
+    rolled = np.zeros(max(len(chars) - SHINGLE_CHARS + 1, 0), np.uint64)
+    for i, factor in enumerate(MIX):
+        rolled += chars[i : i + len(rolled)] * factor
+    return _mixed(rolled[spread(np.cumsum(length) - length, count)]), count
+
+
+def band_keys(lines: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The keys of each line's bands (a row for each line that has shingles), and the number of shingles of all lines."""
+    found, count = shingles(lines)
+    some = count[count > 0]
+    low = (found >> np.uint64(32)).astype(np.uint32)
+    keys, ends, draw = np.zeros((len(some), BANDS), np.uint64), np.cumsum(some), np.random.default_rng(1)
+    drawn = draw.integers(0, 2**32, (BANDS, BAND_VALUES, 2), np.uint32) | np.array([0, 1], np.uint32)
+    first = 0
+    while first < len(some):  # in parts that fit the processor's cache
+        start = ends[first] - some[first]
+        last = max(int(np.searchsorted(ends, start + CACHED)), first + 1)
+        part, starts = low[start : ends[last - 1]], ends[first:last] - some[first:last] - start
+        for band in range(BANDS):
+            for turn, factor in drawn[band]:
+                least = np.minimum.reduceat((part ^ turn) * factor, starts)
+                keys[first:last, band] = _mixed(keys[first:last, band] + MIX[1] * least + np.uint64(band + 1))
+        first = last
+    return keys, count
+
+
+def _line_keys(lines: pa.Array) -> pa.Array:
+    import xxhash
+
+    return pa.array(np.fromiter(map(xxhash.xxh3_64_intdigest, strings(lines)), np.uint64, len(lines)).view(np.int64))
 
 
 def repeated_lines(docs: DataFrame, similarity: float = 0.8, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -51,32 +90,70 @@ def repeated_lines(docs: DataFrame, similarity: float = 0.8, id_column: str = "d
     Rows that repeat an id are one document. Equal lines are always found, pairs
     of lines at a similarity of 0.8 with a chance of 99 %.
     """
-    lines = docs.select(F.col(id_column).alias("doc"), F.posexplode(F.split(text_column, "\n")).alias("line_no", "line"))
-    keyed = lines.withColumn("line", normal(F.col("line"))).filter("line <> ''").withColumn("line_key", F.xxhash64("line"))
-    sample = let(shingles(F.col("line")), lambda s: F.struct(F.size(s).alias("n"), F.slice(s, 1, SMALLEST).alias("sample")))
-    keyed_sample = stored(keyed.select("doc", "line_no", "line_key", sample.alias("s")).select("doc", "line_no", "line_key", "s.n", "s.sample"), "line-samples")
-    distinct = keyed_sample.filter("n > 0").dropDuplicates(["line_key"])
-    shared = stored(distinct.select(F.explode(bands(F.col("sample"))).alias("band"), F.col("line_key").alias("node"), "n"), "line-bands")
-    shared = stored(shared.join(shared.groupBy("band").count().filter("count > 1").select("band"), "band"), "shared-bands")
+    docs = docs.select(F.col(id_column).alias("doc"), F.col(text_column).alias("text"))
+
+    def describe(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """A row for each line that isn't blank; the bands of equal lines are given once in a slice."""
+        for rows, text in text_slices(batches, "text", SLICE):
+            lines, offsets = normal_lines(text)
+            coded = lines.dictionary_encode()
+            codes, distinct = coded.indices.to_numpy(), coded.dictionary
+            keys, count = band_keys(distinct)
+            place = np.flatnonzero(pc.not_equal(lines, "").to_numpy(zero_copy_only=False))
+            row = np.repeat(np.arange(len(text)), np.diff(offsets))[place]
+            code = codes[place]
+            _, first = np.unique(code, return_index=True)
+            shown = np.zeros(len(place), bool)
+            shown[first] = count[code[first]] > 0
+            at = np.cumsum(count > 0) - 1
+            bands = binary_array(keys[at[code[shown]]].reshape(-1), np.append(0, np.cumsum(shown)) * BANDS)
+            yield pa.RecordBatch.from_arrays([
+                rows.column("doc").take(pa.array(row)), pa.array((place - offsets[row]).astype(np.int32)), _line_keys(distinct).take(pa.array(code)),
+                pa.array(count[code].astype(np.int32)), bands], ["doc", "line_no", "line_key", "n", "bands"])
+
+    def unpack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            bands = np.frombuffer(b"".join(batch.column("bands").to_pylist()), np.int64)
+            yield pa.RecordBatch.from_arrays([pa.array(bands), *(pa.array(np.repeat(batch.column(c).to_numpy(), BANDS)) for c in ("line_key", "n"))], ["band", "node", "n"])
+
+    def texts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, text in text_slices(batches, "text", SLICE):
+            lines = normal_lines(text)[0].unique()
+            lines = lines.filter(pc.greater_equal(pc.utf8_length(lines), SHINGLE_CHARS))
+            yield pa.RecordBatch.from_arrays([_line_keys(lines), lines], ["line_key", "line"])
+
+    schema = T.StructType([docs.schema["doc"], T.StructField("line_no", T.IntegerType()), T.StructField("line_key", T.LongType()), T.StructField("n", T.IntegerType()), T.StructField("bands", T.BinaryType())])
+    lines = stored(docs.mapInArrow(describe, schema), "lines")
+    distinct = lines.filter("length(bands) > 0").select("line_key", "n", "bands").dropDuplicates(["line_key"])
+    bands = stored(distinct.mapInArrow(unpack, "band long, node long, n int"), "line-bands")
+    shared = stored(bands.join(bands.groupBy("band").count().filter("count > 1").select("band"), "band"), "shared-bands")
     near = stored(shared.select(F.col("node").alias("line_key")).distinct(), "near-lines")
-    sets = stored(match_ids(keyed.select("line_key", "line"), near, "line_key", "left_semi").dropDuplicates(["line_key"])
-                  .select("line_key", shingles(F.col("line")).alias("set")), "line-shingles")
+    written = stored(match_ids(docs.mapInArrow(texts, "line_key long, line string"), near, "line_key", "left_semi").dropDuplicates(["line_key"]), "line-texts")
 
     def verify(pairs: DataFrame) -> DataFrame:
         for x in "ab":
-            pairs = pairs.join(sets.select(F.col("line_key").alias(x), F.col("set").alias(f"set_{x}")), x)
-        both = F.size(F.array_intersect("set_a", "set_b"))
-        return pairs.filter(both >= similarity * (F.size("set_a") + F.size("set_b") - both)).select("a", "b")
-
-    alike = f"least(n_a, n_b) >= {similarity} * greatest(n_a, n_b)"  # sets of too different sizes can't reach the similarity
-    groups = linked_groups(shared, ["band"], verify, ["n"], alike).withColumnRenamed("node", "line_key")
-    first = keyed_sample.groupBy("line_key").agg(F.count("*").alias("n"), F.min(F.struct("doc", "line_no")).alias("first")).join(groups, "line_key", "left")
+            pairs = pairs.join(written.select(F.col("line_key").alias(x), F.col("line").alias(f"line_{x}")), x)
+
+        def alike(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            parts = lambda line: {line[i : i + SHINGLE_CHARS] for i in range(len(line) - SHINGLE_CHARS + 1)}
+            for batch in batches:
+                near = []
+                for a, b in zip(*(strings(batch.column(f"line_{x}")) for x in "ab"), strict=True):
+                    a, b = parts(a), parts(b)
+                    both = len(a & b)
+                    near.append(both >= similarity * (len(a) + len(b) - both))
+                yield batch.select(["a", "b"]).filter(pa.array(near, pa.bool_()))
+
+        return pairs.mapInArrow(alike, "a long, b long")
+
+    groups = linked_groups(shared, ["band"], verify).withColumnRenamed("node", "line_key")
+    first = lines.groupBy("line_key").agg(F.count("*").alias("n"), F.min(F.struct("doc", "line_no")).alias("first")).join(groups, "line_key", "left")
     first = stored(first.withColumn("group", F.coalesce("component", "line_key")), "first-lines")
     kept = first.groupBy("group").agg(F.sum("n").alias("n"), F.min("first").alias("kept")).filter("n > 1")
     kept = stored(first.select("line_key", "group").join(kept, "group").select("line_key", "kept"), "kept-lines")
-    dropped = keyed_sample.join(kept, "line_key").filter(~F.struct("doc", "line_no").eqNullSafe(F.col("kept"))).select("doc", "line_no", F.lit(1).alias("drop"))
-    counted = docs.select(F.col(id_column).alias("doc"), F.coalesce(F.size(F.split(text_column, "\n")), F.lit(0)).cast("long").alias("n_lines"))
+    dropped = lines.join(kept, "line_key").filter(~F.struct("doc", "line_no").eqNullSafe(F.col("kept"))).select("doc", "line_no")
+    counted = docs.select("doc", F.greatest(F.size(F.split("text", "\n")), F.lit(0)).cast("long").alias("n_lines"))
     gone = dropped.groupBy("doc").agg(F.array_sort(F.collect_set("line_no")).alias("dropped")).withColumnRenamed("doc", "of")
-    rows = counted.withColumn("n_lines", F.greatest("n_lines", F.lit(0))).join(gone, F.col("doc").eqNullSafe(F.col("of")), "left")
+    rows = counted.join(gone, F.col("doc").eqNullSafe(F.col("of")), "left")
     return rows.select(F.col("doc").alias(id_column), "n_lines", F.coalesce(F.size("dropped"), F.lit(0)).cast("long").alias("n_dropped"),
                        F.coalesce("dropped", F.array().cast("array<int>")).alias("dropped"))

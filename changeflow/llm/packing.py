@@ -22,6 +22,8 @@ from pyspark.sql import types as T
 
 from changeflow.llm.common import binary_array, spread, strings, text_slices
 
+#: Bytes of text encoded at a time.
+SLICE = 3 << 20
 #: Pieces that one packing group holds on average: enough for full sequences, small enough for any executor.
 GROUP_PIECES = 16_000
 #: White space on both sides of a space, or before a last one: there a cut at the space could change the ids.
@@ -113,7 +115,8 @@ def cut_documents(docs: DataFrame, vocabulary: bytes, length: int = 2048, end_id
     """Ids of every document, followed by ``end_id``, in pieces of at most ``length``.
 
     Returns ``id_column, start, length, doc_tokens`` (long) and ``ids`` (binary,
-    little-endian unsigned 32-bit). A null or empty text gives one piece that
+    little-endian, in 16 bits each if the vocabulary allows it, else 32; see
+    :func:`wide_ids`). A null or empty text gives one piece that
     holds ``end_id`` alone. Further columns are ignored.
     """
     names = ["start", "length", "doc_tokens"]
@@ -121,9 +124,10 @@ def cut_documents(docs: DataFrame, vocabulary: bytes, length: int = 2048, end_id
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = ByteEncoder(vocabulary)
-        for rows, text in text_slices(batches, text_column):
+        kind = np.uint16 if max(len(encoder.widths) - 1, end_id) < 2**16 else np.uint32
+        for rows, text in text_slices(batches, text_column, SLICE):
             ids, offsets = encoder.encode(text)
-            ids = np.insert(ids, offsets[1:], end_id)
+            ids = np.insert(ids, offsets[1:], end_id).astype(kind)
             offsets = offsets + np.arange(len(offsets))
             tokens = np.diff(offsets)
             pieces = -(-tokens // length)
@@ -137,6 +141,21 @@ def cut_documents(docs: DataFrame, vocabulary: bytes, length: int = 2048, end_id
     return docs.select(id_column, text_column).mapInArrow(run, schema)
 
 
+def wide_ids(pieces: DataFrame) -> DataFrame:
+    """The pieces with their ``ids`` in 32 bits each; ``length`` says how many there are."""
+    names = pieces.columns
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            size = batch.column("length").to_numpy().astype(np.int64)
+            raw = b"".join(batch.column("ids").to_pylist())
+            wide = np.frombuffer(raw, np.uint16 if len(raw) == 2 * size.sum() else np.uint32).astype(np.uint32)
+            ids = binary_array(wide, np.append(0, np.cumsum(size)))
+            yield pa.RecordBatch.from_arrays([ids if n == "ids" else batch.column(n) for n in names], names)
+
+    return pieces.mapInArrow(run, pieces.schema)
+
+
 def place(requests: np.ndarray, limits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Bin number of each request and its rank in the bin.
 

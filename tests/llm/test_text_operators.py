@@ -111,7 +111,7 @@ def test_packed_pieces_hold_every_token_once(docs, texts):
     tokenizer = Tokenizer.from_str(vocabulary.decode())
     pieces = packing.cut_documents(docs, vocabulary, 64).cache()
     ids = {}
-    for r in sorted(pieces.collect(), key=lambda r: r.start):
+    for r in sorted(packing.wide_ids(pieces).collect(), key=lambda r: r.start):
         ids[r.doc_id] = ids.get(r.doc_id, []) + np.frombuffer(r.ids, "<u4").tolist()
     assert ids == {i: [*tokenizer.encode(t or "", add_special_tokens=False).ids, 1] for i, t in enumerate(texts)}
     packed = packing.pack(pieces, ["doc_id", "start"], {"tokens": (F.col("length"), 64), "segments": (F.lit(1), 3)}).toPandas()
@@ -121,6 +121,32 @@ def test_packed_pieces_hold_every_token_once(docs, texts):
         assert rows.length.sum() <= 64 and len(rows) <= 3 and rows.offset.tolist() == (rows.length.cumsum() - rows.length).tolist()
 
 
+def test_prompts_leave_room_for_loss(spark):
+    """Made-up instruction data: prompts bear no loss, and the limit on loss is below that on tokens."""
+    rng = random.Random(6)
+    rows = [(i, rng.randint(5, 60), i % 2) for i in range(400)]
+    pieces = spark.createDataFrame(rows, "doc_id long, length long, answer int")
+    requests = {"tokens": (F.col("length"), 100), "segments": (F.lit(1), 5), "loss": (F.col("length") * F.col("answer"), 60)}
+    packed = packing.pack(pieces, ["doc_id"], requests).toPandas()
+    loss = (packed.length * packed.answer).groupby(packed.sequence_id).sum()
+    tokens = packed.groupby("sequence_id").length.sum()
+    assert len(packed) == 400 and loss.max() <= 60 and tokens.max() <= 100 and packed.groupby("sequence_id").size().max() <= 5
+    assert tokens.mean() > 90
+
+
+def test_frequent_words_are_encoded_once_a_task():
+    import pyarrow as pa
+
+    table = bpe_codec.WordTable(jobs.vocabulary("word_bpe_49k.json"), most=5)
+    added = []
+    add = table._add
+    table._add = lambda words: (added.extend(words.to_pylist()), add(words))
+    for words in (["the", "cat"], ["the", "dog"], ["cat", "the"], ["a", "b", "c", "the"], ["the"]):
+        ids = [table.ids[table.starts[p] : table.starts[p] + table.lengths[p]].tolist() for p in table.places(pa.array(words))]
+        assert ids == [table.tokenizer.encode(w, add_special_tokens=False).ids for w in words]
+    assert added == ["the", "cat", "dog", "a", "b", "c", "the"]
+
+
 def test_packed_documents_keep_their_tokens(docs, texts):
     from tokenizers import Tokenizer
 
