@@ -11,33 +11,41 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from changeflow.llm import exact_dedup, jobs, ngram_join, personal_data
-from changeflow.llm.common import match_ids, stored
+from changeflow.llm import exact_dedup, jobs, ngram_join, personal_data, quality_classifier
+from changeflow.llm.common import match_ids, stored, with_row_keys
 
 
 def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """The documents, unchanged, whose id is not among the rejected ones."""
-    return match_ids(docs, stored(rejected.select("doc_id").distinct(), "rejected-ids"), "doc_id", "left_anti").select(*docs.columns)
+    """The documents, unchanged, whose row key is not among the rejected ones."""
+    place = lambda rows: rows.withColumn("_place", F.struct("_row.file", "_row.place"))  # never null, unlike an id
+    gone = stored(place(rejected).select("_place"), "rejected-rows")
+    return match_ids(place(docs), gone, "_place", "left_anti").drop("_row", "_place")
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
-    """Drop documents that the quality classifier rejects."""
-    return _without(docs, jobs.score_documents(docs, docs, jobs.table(spark, base, "labels")).filter("predicted = 0"))
+    """Drop documents that the quality classifier rejects; each row is judged by its own text."""
+    docs = with_row_keys(docs, "_row")
+    labels = jobs.table(spark, base, "labels").filter(~quality_classifier.held_out("doc_id", 5, 0))
+    scores = quality_classifier.score(docs, quality_classifier.train(docs, labels), "_row")
+    return _without(docs, scores.filter(F.col("score") < jobs.GOOD_SCORE))
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
-    """Keep one document of each text."""
-    return _without(docs, exact_dedup.deduplicate(docs).filter("not kept"))
+    """Keep one row of each text, also of rows that repeat an id."""
+    docs = with_row_keys(docs, "_row")
+    return _without(docs, exact_dedup.deduplicate(docs, "_row").filter("not kept"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
-    """Keep one document of each group that shares most of its five-word shingles."""
-    return _without(docs, ngram_join.similar_groups(docs).filter("doc_id <> component_id"))
+    """Keep one row of each group that shares most of its five-word shingles."""
+    docs = with_row_keys(docs, "_row")
+    return _without(docs, ngram_join.similar_groups(docs, id_column="_row").filter("_row <> component_id"))
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
-    """Replace personal data by its kind."""
-    return personal_data.redact(docs).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    """Replace personal data by its kind, and correct the number of characters where it is given."""
+    clean = personal_data.redact(docs)
+    return clean.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)) if "n_chars" in docs.columns else clean
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
