@@ -23,7 +23,7 @@ from changeflow.llm.components import linked_groups
 #: Characters of a shingle; a shorter line only repeats lines that are equal to it.
 SHINGLE_CHARS = 5
 #: With these, lines at a similarity of 0.8 share a band with a chance of 99 %.
-BANDS, BAND_VALUES = 9, 4
+BANDS, BAND_VALUES = 16, 6
 #: Bytes of text handled at a time, and shingles.
 SLICE, CACHED = 1 << 19, 1 << 15
 MIX = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93, 0xA0761D6478BD642F], np.uint64)
@@ -53,21 +53,35 @@ def shingles(lines: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return _mixed(rolled[spread(np.cumsum(length) - length, count)]), count
 
 
+def similarities(left: pa.Array, right: pa.Array) -> np.ndarray:
+    """Jaccard similarity of the shingle sets of up to 65,536 pairs of lines; each line has a shingle."""
+    sets = []
+    for lines in (left, right):
+        found, count = shingles(lines)
+        pair = np.repeat(np.arange(len(lines), dtype=np.uint64), count) << np.uint64(48)
+        sets.append(np.unique(pair | (found >> np.uint64(16))))
+    sizes = sum(np.bincount((x >> np.uint64(48)).astype(np.int64), minlength=len(left)) for x in sets)
+    both = np.intersect1d(*sets, assume_unique=True) >> np.uint64(48)
+    both = np.bincount(both.astype(np.int64), minlength=len(left))
+    return both / np.maximum(sizes - both, 1)
+
+
 def band_keys(lines: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The keys of each line's bands (a row for each line that has shingles), and the number of shingles of all lines."""
     found, count = shingles(lines)
     some = count[count > 0]
     low = (found >> np.uint64(32)).astype(np.uint32)
     keys, ends, draw = np.zeros((len(some), BANDS), np.uint64), np.cumsum(some), np.random.default_rng(1)
-    drawn = draw.integers(0, 2**32, (BANDS, BAND_VALUES, 2), np.uint32) | np.array([0, 1], np.uint32)
+    drawn = draw.integers(0, 2**32, (BANDS, BAND_VALUES), np.uint32) | np.uint32(1)
     first = 0
     while first < len(some):  # in parts that fit the processor's cache
         start = ends[first] - some[first]
         last = max(int(np.searchsorted(ends, start + CACHED)), first + 1)
         part, starts = low[start : ends[last - 1]], ends[first:last] - some[first:last] - start
+        turned = np.empty_like(part)
         for band in range(BANDS):
-            for turn, factor in drawn[band]:
-                least = np.minimum.reduceat((part ^ turn) * factor, starts)
+            for factor in drawn[band]:
+                least = np.minimum.reduceat(np.multiply(part, factor, out=turned), starts)
                 keys[first:last, band] = _mixed(keys[first:last, band] + MIX[1] * least + np.uint64(band + 1))
         first = last
     return keys, count
@@ -108,13 +122,13 @@ def repeated_lines(docs: DataFrame, similarity: float = 0.8, id_column: str = "d
             at = np.cumsum(count > 0) - 1
             bands = binary_array(keys[at[code[shown]]].reshape(-1), np.append(0, np.cumsum(shown)) * BANDS)
             yield pa.RecordBatch.from_arrays([
-                rows.column("doc").take(pa.array(row)), pa.array((place - offsets[row]).astype(np.int32)), _line_keys(distinct).take(pa.array(code)),
-                pa.array(count[code].astype(np.int32)), bands], ["doc", "line_no", "line_key", "n", "bands"])
+                rows.column("doc").take(pa.array(row)), pa.array((place - offsets[row]).astype(np.int32)), _line_keys(distinct).take(pa.array(code)), bands],
+                ["doc", "line_no", "line_key", "bands"])
 
     def unpack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            bands = np.frombuffer(b"".join(batch.column("bands").to_pylist()), np.int64)
-            yield pa.RecordBatch.from_arrays([pa.array(bands), *(pa.array(np.repeat(batch.column(c).to_numpy(), BANDS)) for c in ("line_key", "n"))], ["band", "node", "n"])
+            keys = np.frombuffer(b"".join(batch.column("bands").to_pylist()), np.int64)
+            yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(np.repeat(batch.column("line_key").to_numpy(), BANDS))], ["band", "node"])
 
     def texts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, text in text_slices(batches, "text", SLICE):
@@ -122,11 +136,13 @@ def repeated_lines(docs: DataFrame, similarity: float = 0.8, id_column: str = "d
             lines = lines.filter(pc.greater_equal(pc.utf8_length(lines), SHINGLE_CHARS))
             yield pa.RecordBatch.from_arrays([_line_keys(lines), lines], ["line_key", "line"])
 
-    schema = T.StructType([docs.schema["doc"], T.StructField("line_no", T.IntegerType()), T.StructField("line_key", T.LongType()), T.StructField("n", T.IntegerType()), T.StructField("bands", T.BinaryType())])
+    schema = T.StructType([docs.schema["doc"], T.StructField("line_no", T.IntegerType()), T.StructField("line_key", T.LongType()), T.StructField("bands", T.BinaryType())])
     lines = stored(docs.mapInArrow(describe, schema), "lines")
-    distinct = lines.filter("length(bands) > 0").select("line_key", "n", "bands").dropDuplicates(["line_key"])
-    bands = stored(distinct.mapInArrow(unpack, "band long, node long, n int"), "line-bands")
-    shared = stored(bands.join(bands.groupBy("band").count().filter("count > 1").select("band"), "band"), "shared-bands")
+    distinct = lines.filter("length(bands) > 0").select("line_key", "bands").dropDuplicates(["line_key"])
+    bands = stored(distinct.mapInArrow(unpack, "band long, node long"), "line-bands")
+    shared = stored(bands.join(bands.groupBy("band").count().filter("count > 1"), "band"), "shared-bands")
+    # the line that others were edited from shares most bands with them
+    shared = stored(shared.join(shared.groupBy("node").agg(F.sum("count").alias("others")), "node").drop("count"), "shared-bands")
     near = stored(shared.select(F.col("node").alias("line_key")).distinct(), "near-lines")
     written = stored(match_ids(docs.mapInArrow(texts, "line_key long, line string"), near, "line_key", "left_semi").dropDuplicates(["line_key"]), "line-texts")
 
@@ -135,18 +151,18 @@ def repeated_lines(docs: DataFrame, similarity: float = 0.8, id_column: str = "d
             pairs = pairs.join(written.select(F.col("line_key").alias(x), F.col("line").alias(f"line_{x}")), x)
 
         def alike(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            parts = lambda line: {line[i : i + SHINGLE_CHARS] for i in range(len(line) - SHINGLE_CHARS + 1)}
             for batch in batches:
-                near = []
-                for a, b in zip(*(strings(batch.column(f"line_{x}")) for x in "ab"), strict=True):
-                    a, b = parts(a), parts(b)
-                    both = len(a & b)
-                    near.append(both >= similarity * (len(a) + len(b) - both))
-                yield batch.select(["a", "b"]).filter(pa.array(near, pa.bool_()))
+                ends = np.cumsum(sum(pc.binary_length(batch.column(f"line_{x}")).to_numpy().astype(np.int64) for x in "ab"))
+                first = 0
+                while first < len(batch):
+                    last = min(max(int(np.searchsorted(ends, (ends[first - 1] if first else 0) + SLICE)), first + 1), first + 2**16)
+                    part = batch.slice(first, last - first)
+                    yield part.select(["a", "b"]).filter(pa.array(similarities(part.column("line_a"), part.column("line_b")) >= similarity))
+                    first = last
 
         return pairs.mapInArrow(alike, "a long, b long")
 
-    groups = linked_groups(shared, ["band"], verify).withColumnRenamed("node", "line_key")
+    groups = linked_groups(shared, ["band"], verify, ["others"], typical="others").withColumnRenamed("node", "line_key")
     first = lines.groupBy("line_key").agg(F.count("*").alias("n"), F.min(F.struct("doc", "line_no")).alias("first")).join(groups, "line_key", "left")
     first = stored(first.withColumn("group", F.coalesce("component", "line_key")), "first-lines")
     kept = first.groupBy("group").agg(F.sum("n").alias("n"), F.min("first").alias("kept")).filter("n > 1")

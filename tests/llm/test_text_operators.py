@@ -238,6 +238,26 @@ def test_near_duplicate_lines(spark):
     assert got == {1: (2, []), 2: (2, [1]), 3: (0, []), 4: (3, [0, 1, 2])}
 
 
+def test_similar_lines_are_found_as_by_brute_force():
+    """Made-up lines and edited copies of them: exact similarities, and the chance that a close pair shares a band."""
+    import pyarrow as pa
+
+    rng = random.Random(2)
+    parts = lambda x: {x[i : i + 5] for i in range(len(x) - 4)}
+    left, right, want = [], [], []
+    while len(left) < 1500:
+        line = " ".join("".join(rng.choices("abcdefghiéß日", k=rng.randint(1, 9))) for _ in range(rng.randint(2, 25)))
+        other = "".join(rng.choice("xyz") if rng.random() < 0.02 else c for c in line)
+        if len(line) >= 5:
+            a, b = parts(line), parts(other)
+            left.append(line), right.append(other), want.append(len(a & b) / len(a | b))
+    want = np.array(want)
+    assert np.allclose(line_dedup.similarities(pa.array(left), pa.array(right)), want)
+    one, two = (line_dedup.band_keys(pa.array(x))[0] for x in (left, right))
+    close = want >= 0.8
+    assert close.sum() > 300 and (one == two).any(1)[close].mean() > 0.98
+
+
 def test_lines_are_compared_in_all_their_characters(spark):
     """Made-up lines: a letter changed within a word, long numbers that differ at the end, short and blank lines."""
     edited = "considerable improvements throughout several neighbouring municipalities"
