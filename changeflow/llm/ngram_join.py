@@ -1,8 +1,8 @@
 """Exact similarity join of texts by the Jaccard similarity of their word n-grams.
 
 Texts with the same set of shingles are one set from the start. A set can only
-have a partner if one of its first shingles, by hash, is among another set's first
-ones. What is left is compared in tiles: sets of one
+have a partner if enough of its shingles occur in other sets, which one counting
+pass over all shingles tells. What is left is compared in tiles: sets of one
 size band that share one of their rarest shingles. In a tile, hashed bitmap
 signatures bound the overlap of two sets from above; only pairs that may reach
 the threshold have their sorted shingle arrays intersected.
@@ -25,6 +25,8 @@ from changeflow.llm.common import binary_array, match_ids, stored, strings, text
 from changeflow.llm.components import linked_groups
 
 SIGNATURE_BITS = 1024
+#: Shingles that one task counts at a time, and sets whose counts one task adds up.
+BUCKET_SHINGLES, PART_SETS = 2 << 20, 200_000
 #: Odd multipliers that mix word hashes by their place in a shingle.
 MIX = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9], np.uint64)
 
@@ -83,20 +85,12 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80, id_column
             yield pa.RecordBatch.from_arrays([
                 pa.array([_set_key(x) for x in sets], pa.int64()), pa.array([len(x) for x in sets], pa.int64()), _signatures(sets), binary_array(*_flat(sets))], ["set_key", "n", "bits", "shingles"])
 
-    def leading(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, text in text_slices(batches, text_column):
-            distinct = {_set_key(x): x for x in shingle_sets(text, words) if len(x)}
-            firsts = [x[: len(x) + percent * len(x) // -100 + 1] for x in distinct.values()]  # sets are sorted by hash
-            flat, offsets = _flat(firsts)
-            yield pa.RecordBatch.from_arrays([pa.array(np.repeat(np.array(list(distinct), np.int64), np.diff(offsets))), pa.array(flat.view(np.int64))], ["set_key", "shingle"])
-
     members = stored(docs.mapInArrow(describe, T.StructType([kind, T.StructField("set_key", T.LongType()), T.StructField("n", T.LongType())])), "shingle-sets")
     sets = members.filter("n > 0").groupBy("set_key").agg(F.max("n").alias("n"), F.min(id_column).alias("first_id"))
-    sets = stored(sets, "set-sizes")
-    # of any order of all shingles, similar sets share one of the first; here the order is that of their hashes
-    firsts = stored(docs.mapInArrow(leading, "set_key long, shingle long"), "leading-shingles")
-    again = firsts.groupBy("shingle").agg(F.min("set_key").alias("low"), F.max("set_key").alias("high")).filter("low < high").select("shingle")
-    open_sets = sets.join(firsts.join(again, "shingle").select("set_key").distinct(), "set_key")
+    total, count = sets.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
+    own = _own_shingles(docs, text_column, words, total, count)
+    sets = stored(sets.join(own, "set_key", "left").withColumn("own", F.coalesce("own", F.lit(0))), "set-sizes")
+    open_sets = sets.filter(F.expr(f"100 * (n - own) >= {percent} * n"))
     texts = match_ids(docs, stored(open_sets.select(F.col("first_id").alias(id_column)).distinct(), "open-ids"), id_column, "left_semi")
     full = stored(texts.mapInArrow(arrays, "set_key long, n long, bits binary, shingles binary").dropDuplicates(["set_key"]), "open-sets")
     # at the first shingle that two sets share, what follows it in either must hold the whole overlap
@@ -110,6 +104,65 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80, id_column
         id_column, F.col("n").alias("n_shingles"), F.coalesce("component_id", F.col(id_column)).alias("component_id"))
 
 
+def _own_shingles(docs: DataFrame, text_column: str, words: int, total: int, sets: int) -> DataFrame:
+    """``set_key, own``: how many shingles of a set occur in no other set.
+
+    Shingles are dealt by their leading bits into buckets of about
+    BUCKET_SHINGLES. A shingle that a slice of documents holds in several sets is
+    sent once, without a set, so a frequent one stays small. 48 bits of a
+    shingle are sent: a clash only keeps a set that has no partner.
+    """
+    buckets, parts = total // BUCKET_SHINGLES + 1, sets // PART_SETS + 1
+
+    def deal(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, text in text_slices(batches, text_column):
+            distinct = {_set_key(x): x for x in shingle_sets(text, words) if len(x)}
+            flat, offsets = _flat(list(distinct.values()))
+            owner = np.repeat(np.array(list(distinct), np.int64), np.diff(offsets))
+            order = np.argsort(flat)
+            again = np.append(False, flat[order[1:]] == flat[order[:-1]])
+            owner[order[again | np.append(again[1:], False)]] = 0
+            keep = np.ones(len(flat), bool)
+            keep[order[again]] = False
+            flat, owner = flat[keep], owner[keep]
+            bucket = ((flat >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int64)
+            order = np.argsort(bucket, kind="stable")
+            flat, owner, bucket = flat[order], owner[order], bucket[order]
+            runs = np.flatnonzero(np.append(True, (owner[1:] != owner[:-1]) | (bucket[1:] != bucket[:-1]))[: len(flat)])
+            ends = np.append(runs[1:], len(flat))
+            found, first = np.unique(bucket[runs], return_index=True)
+            first = np.append(first, len(runs))
+            bits = np.ascontiguousarray(flat >> np.uint64(16)).view(np.uint8).reshape(-1, 8)[:, :6].reshape(-1)
+            yield pa.RecordBatch.from_arrays([
+                pa.array(found), binary_array(owner[runs], first), binary_array((ends - runs).astype(np.int32), first),
+                binary_array(bits, 6 * np.append(runs, len(flat))[first])], ["bucket", "owners", "lengths", "shingles"])
+
+    def count(group: pa.Table) -> pa.Table:
+        owners, lengths, bits = (np.frombuffer(b"".join(group.column(c).to_pylist()), kind) for c, kind in (("owners", np.int64), ("lengths", np.int32), ("shingles", np.uint8)))
+        shingles = np.zeros((len(bits) // 6, 8), np.uint8)
+        shingles[:, :6] = bits.reshape(-1, 6)
+        shingles = shingles.view(np.uint64).reshape(-1)
+        order = np.argsort(shingles)
+        shingles, owner = shingles[order], np.repeat(owners, lengths)[order]
+        starts = np.flatnonzero(np.append(True, shingles[1:] != shingles[:-1]))
+        low = np.minimum.reduceat(owner, starts)
+        keys, own = np.unique(low[(low == np.maximum.reduceat(owner, starts)) & (low != 0)], return_counts=True)
+        part = keys.view(np.uint64) % np.uint64(parts)
+        order = np.argsort(part, kind="stable")
+        found, first = np.unique(part[order], return_index=True)
+        ends = np.append(first, len(keys))
+        return pa.table({"part": found.astype(np.int64), "keys": binary_array(keys[order], ends), "own": binary_array(own[order].astype(np.int32), ends)})
+
+    def add(group: pa.Table) -> pa.Table:
+        keys, own = (np.frombuffer(b"".join(group.column(c).to_pylist()), kind) for c, kind in (("keys", np.int64), ("own", np.int32)))
+        keys, place = np.unique(keys, return_inverse=True)
+        return pa.table({"set_key": keys, "own": np.bincount(place, own, len(keys)).astype(np.int64)})
+
+    dealt = docs.mapInArrow(deal, "bucket long, owners binary, lengths binary, shingles binary")
+    counted = dealt.groupBy("bucket").applyInArrow(count, "part long, keys binary, own binary")
+    return counted.groupBy("part").applyInArrow(add, "set_key long, own long")
+
+
 def _set_key(found: np.ndarray) -> int | None:
     return int(np.uint64(xxhash.xxh3_64_intdigest(found.tobytes())).view(np.int64)) if len(found) else None
 
