@@ -19,13 +19,16 @@ def oracle_queries() -> dict[str, str]:
     customer_effects = (SQL_DIR / "_customer_effects.sql").read_text().replace("{change_events}", events)
     inserts = (SQL_DIR / "_inserts.sql").read_text().replace("{change_events}", events)
     decoded = (SQL_DIR / "_decoded_events.sql").read_text().replace("{change_events}", events)
+    order_effects = (SQL_DIR / "_order_effects.sql").read_text().replace("{change_events}", events)
+    lineage = (SQL_DIR / "key_lineage.sql").read_text()
     out = {}
     for path in sorted(SQL_DIR.glob("*.sql")):
         if path.name.startswith("_"):
             continue
         sql = (path.read_text().replace("{field_changes}", field_changes)
                .replace("{customer_effects}", customer_effects).replace("{inserts}", inserts)
-               .replace("{decoded_events}", decoded)
+               .replace("{decoded_events}", decoded).replace("{order_effects}", order_effects)
+               .replace("{key_lineage}", lineage)
                .replace("{change_events}", events))
         out[path.stem] = sql
     return out

@@ -18,6 +18,7 @@ from changeflow.plans.common import CUSTOMERS_TOPIC, ORDERS_TOPIC, STOCK_TOPIC,
 from changeflow.schemas import OPERATIONS
 from changeflow.session import shared_dir, write_table
 from changeflow.plans.snapshots import version_rows
+from changeflow.streaming.tables import KeyedTable
 
 LSN_WIDTH = 1 << 36
 
@@ -46,10 +47,30 @@ def replica_as_of(spark: SparkSession, base: str, as_of_ms: int | None = None, t
     return present_rows(latest_state(row_effects(ev)))
 
 
+def stored_replica(spark: SparkSession, path: str) -> KeyedTable:
+    """The customers replica kept under ``path``, with the ids that left."""
+    return KeyedTable(path, "id bigint, is_set boolean, first_name string, last_name string, email string, phone string, lsn bigint", ["id"])
+
+
+def merge_replica(effects: DataFrame, path: str | None) -> DataFrame:
+    """Merge effects into the customers replica under ``path`` and return its present rows.
+
+    Ids that left stay stored with their log position, so a change older than the
+    stored one never overwrites it. Until the merge is complete, readers see the
+    table as it was. Without a path the replica starts anew in the shared folder.
+    """
+    if path is None:
+        return write_table(present_rows(latest_state(effects)), "replica")
+    changes = write_table(latest_state(effects), "replica-changes")
+    replica = stored_replica(effects.sparkSession, path)
+    replica.merge_next(changes, lambda stored: latest_state(stored.unionByName(changes)))
+    return present_rows(replica.read(effects.sparkSession))
+
+
 @utc_query
 def current_state_replica(spark: SparkSession, base: str, path: str | None = None) -> DataFrame:
-    """The current customers table: every change applied, greatest lsn per id wins."""
-    return write_table(replica_as_of(spark, base), "replica", path)
+    """The current customers table: every change merged into what ``path`` holds, greatest lsn per id wins."""
+    return merge_replica(row_effects(customer_events(spark, base)), path)
 
 
 @utc_query
@@ -226,16 +247,9 @@ def bootstrap_replica_from_snapshot(spark: SparkSession, base: str, version: int
     copy = version_rows(spark, base, "customer_snapshots", version)
     taken_ms = copy.agg(F.max(F.unix_millis("taken_at"))).first()[0]
     ev = customer_events(spark, base).where(F.col("source_ts_ms") > F.lit(taken_ms))
-    eff = row_effects(ev).withColumn("_from_log", F.lit(1))
-    seed = copy.select(
-        "id", F.lit(None).cast("bigint").alias("lsn"), F.lit(True).alias("is_set"), *IMAGE_COLUMNS,
-        F.lit(0).alias("_from_log"),
-    )
-    both = eff.unionByName(seed)
-    order = F.struct("_from_log", F.coalesce("lsn", F.lit(-1)), "is_set", *IMAGE_COLUMNS)
-    win = both.groupBy("id").agg(F.max_by(F.struct("is_set", "lsn", *IMAGE_COLUMNS), order).alias("w"))
-    rows = win.where(F.col("w.is_set")).select("id", *[f"w.{c}" for c in IMAGE_COLUMNS], "w.lsn")
-    return write_table(rows, "replica", path)
+    # Rows of the copy have no log position, so every change from the log outranks them.
+    seed = copy.select("id", F.lit(None).cast("bigint").alias("lsn"), F.lit(True).alias("is_set"), *IMAGE_COLUMNS)
+    return merge_replica(row_effects(ev).unionByName(seed), path)
 
 
 @utc_query

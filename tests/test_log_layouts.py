@@ -65,7 +65,8 @@ def test_stored_tables_are_the_same_after_a_rerun(spark, sf001, workdir):
         path = f"{workdir}/{query.__name__}"
         first = normalised(query(spark, sf001, path=path).collect())
         assert normalised(query(spark, sf001, path=path).collect()) == first
-        assert spark.read.parquet(path).count() == len(first)
+        rows = replicas.stored_replica(spark, path).read(spark).where("is_set") if query is replicas.current_state_replica else spark.read.parquet(path)
+        assert rows.count() == len(first)
 
 
 def test_no_captured_table_gives_no_records(spark, sf001):
