@@ -13,12 +13,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from changeflow.session import utc_query
-
 from changeflow.functions.encode import envelope_descriptor, envelope_value, image_struct, key_json
+from changeflow.operators.hashtree import depth_for, differing_ranges, hash_tree, rows_in
 from changeflow.schemas import CUSTOMER_ROW, REQUIRED_COLUMNS, STOCK_ROW
-from changeflow.session import run_dir
+from changeflow.session import run_dir, utc_query, write_table
 from changeflow.sources.records import read_table
+from changeflow.streaming.sinks import change_log_publish_sink
 
 CUSTOMER_KEY = ["id"]
 CUSTOMER_VALUES = ["first_name", "last_name", "email", "phone"]
@@ -72,11 +72,30 @@ def diff_versions(old: DataFrame, new: DataFrame, key: Sequence[str], values: Se
 def capture_changes(spark: SparkSession, base: str, table: str, old: int, new: int) -> DataFrame:
     """Change events between two copies of ``table`` (customers or stock), with ``ts_ms``."""
     source, key, values, _ = TABLES[table]
-    diff = diff_versions(
-        version_rows(spark, base, source, old), version_rows(spark, base, source, new), key, values
-    ).where(F.col("op") != "same")
-    ts_ms = F.lit(version_time_ms(spark, base, source, new)).cast("bigint").alias("ts_ms")
-    return diff.select(*key, "op", *["before_" + v for v in values], *["after_" + v for v in values], ts_ms)
+    diff = diff_versions(version_rows(spark, base, source, old), version_rows(spark, base, source, new), key, values)
+    return _differences(diff, key, values, version_time_ms(spark, base, source, new))
+
+
+def _differences(diff: DataFrame, key: Sequence[str], values: Sequence[str], ts_ms: int | None) -> DataFrame:
+    images = [f"{side}_{v}" for side in ("before", "after") for v in values]
+    return diff.where(F.col("op") != "same").select(*key, "op", *images, F.lit(ts_ms).cast("bigint").alias("ts_ms"))
+
+
+@utc_query
+def copy_diff_by_hash_tree(spark: SparkSession, base: str, table: str = "customers", old: int = 1, new: int = 2) -> DataFrame:
+    """The events of :func:`capture_changes`, found without joining what is equal in both copies.
+
+    Each copy is summed up in a stored tree of hashes. Only rows in ranges whose
+    hashes differ are shuffled and joined, so the cost of the join follows the
+    number of changes and not the size of the table.
+    """
+    source, key, values, _ = TABLES[table]
+    copies = [read_table(spark, base, source).where(F.col("version") == F.lit(v)).select(*key, *values) for v in (old, new)]
+    depth = depth_for(max(c.count() for c in copies))
+    trees = [write_table(hash_tree(c, key, values, depth), "hash-tree", by=["level"]) for c in copies]
+    ranges = write_table(differing_ranges(*trees, depth), "differing-ranges")
+    diff = diff_versions(*(rows_in(c, key, ranges, depth).distinct() for c in copies), key, values)
+    return _differences(diff, key, values, version_time_ms(spark, base, source, new))
 
 
 @utc_query
@@ -108,25 +127,25 @@ def initial_snapshot(spark: SparkSession, base: str, version: int = 1) -> DataFr
 
 @utc_query
 def snapshot_diff_summary(spark: SparkSession, base: str, versions: Sequence[int] = (1, 2, 3)) -> DataFrame:
-    """Inserts, updates, deletes and unchanged keys between consecutive copies of each table."""
+    """Inserts, updates, deletes and unchanged keys between consecutive copies of each table.
+
+    All copies of a table are grouped by key once; a key's rows are then compared side by side.
+    """
     parts = []
     for table, (source, key, values, _) in TABLES.items():
+        row = F.struct(*values)
+        copies = [F.max(F.when(F.col("version") == v, row)).alias(f"row_{v}") for v in versions]
+        keys = read_table(spark, base, source).where(F.col("version").isin(*versions)).groupBy(*key).agg(*copies)
+        pairs = []
         for old, new in zip(versions, versions[1:]):
-            diff = diff_versions(version_rows(spark, base, source, old), version_rows(spark, base, source, new),
-                                 key, values)
-            parts.append(diff.groupBy().agg(
-                F.count(F.when(F.col("op") == "c", True)).alias("inserts"),
-                F.count(F.when(F.col("op") == "u", True)).alias("updates"),
-                F.count(F.when(F.col("op") == "d", True)).alias("deletes"),
-                F.count(F.when(F.col("op") == "same", True)).alias("unchanged"),
-            ).select(F.lit(table).alias("table_name"), F.lit(old).alias("from_version"),
-                     F.lit(new).alias("to_version"), "inserts", "updates", "deletes", "unchanged"))
-    if not parts:
-        return spark.createDataFrame([], "topic string, key string, op string, ts_ms bigint, value string")
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+            a, b = F.col(f"row_{old}"), F.col(f"row_{new}")
+            both = a.isNotNull() & b.isNotNull()
+            pairs.append(F.struct(
+                F.lit(old).alias("from_version"), F.lit(new).alias("to_version"),
+                F.count_if(a.isNull() & b.isNotNull()).alias("inserts"), F.count_if(both & (a != b)).alias("updates"),
+                F.count_if(a.isNotNull() & b.isNull()).alias("deletes"), F.count_if(both & (a == b)).alias("unchanged")))
+        parts.append(keys.agg(F.array(*pairs).alias("pairs")).select(F.lit(table).alias("table_name"), F.inline("pairs")))
+    return parts[0].unionByName(parts[1])
 
 
 @utc_query
@@ -181,22 +200,13 @@ def _envelope(table: str, topic: str, events: DataFrame, schema_name: str = "inv
     )
 
 
-def publish(records: DataFrame, root: str) -> None:
-    """Append encoded records to the change-log folder under ``root``, one sub-folder per topic.
-
-    Rebalancing on the topic merges small outputs and splits a busy topic
-    across tasks before the write.
-    """
-    records.hint("rebalance", "topic").write.mode("append").partitionBy("topic").parquet(root)
-
-
 @utc_query
 def change_log_publish(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
     """Customer change events between copies 1 and 2, encoded and appended to the customers topic."""
-    events = change_capture(spark, base, 1, 2)
+    events = change_capture(spark, base, 1, 2).hint("rebalance")  # evens out the files while rows are still narrow
     recs = _envelope("customers", "shopdb.inventory.customers", events).select("topic", "key", "value")
     root = root or run_dir(spark, "change-log")
-    publish(recs, root)
+    change_log_publish_sink(recs, root)
     return spark.read.parquet(root).select("topic", "key", "value")
 
 
@@ -214,28 +224,21 @@ def capture_to_topics(
     catalog = read_table(spark, base, "captured_tables").where(F.col("schema_name").isin(*include))
     targets = [(r["schema_name"], r["table_name"], r["topic"], list(r["key_columns"]))
                for r in catalog.select("schema_name", "table_name", "topic", "key_columns").collect()]
-    parts = []
+    root, published = root or run_dir(spark, "capture"), False
     for schema_name, table_name, topic, key_columns in sorted(targets):
         table = COPIED_FROM.get((schema_name, table_name))
         if table is None:
             continue
         source = TABLES[table][0]
         versions = [r[0] for r in read_table(spark, base, source).select("version").distinct().orderBy("version").collect()]
-        evs = [snapshot_reads(spark, base, table, versions[0])]
+        events = snapshot_reads(spark, base, table, versions[0])
         for old, new in zip(versions, versions[1:]):
-            evs.append(capture_changes(spark, base, table, old, new))
-        for ev in evs:
-            for v in TABLES[table][2]:
-                if "before_" + v not in ev.columns:
-                    ev = ev.withColumn("before_" + v, F.lit(None).cast(TABLES[table][3][v].dataType))
-            parts.append(_envelope(table, topic, ev, schema_name, key_columns))
-    if not parts:
+            events = events.unionByName(capture_changes(spark, base, table, old, new), allowMissingColumns=True)
+        # All events of one copy share its time, so the key is part of the sort:
+        # range partitioning can then split a large snapshot read across tasks.
+        events = events.orderBy("ts_ms", *key_columns)
+        _envelope(table, topic, events, schema_name, key_columns).drop("topic").write.mode("append").parquet(f"{root}/topic={topic}")
+        published = True
+    if not published:
         return spark.createDataFrame([], "topic string, key string, op string, ts_ms bigint, value string")
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    root = root or run_dir(spark, "capture")
-    # All events of one copy share its time, so the key is part of the sort:
-    # range partitioning can then split a large snapshot read across tasks.
-    out.orderBy("topic", "ts_ms", "key").write.mode("append").partitionBy("topic").parquet(root)
     return spark.read.parquet(root).select("topic", "key", "op", "ts_ms", "value")
