@@ -36,11 +36,3 @@ def millis_to_ts(ms: Column) -> Column:
 def utf8_text(raw: Column) -> Column:
     """Bytes decoded as UTF-8 text, invalid sequences replaced by U+FFFD."""
     return F.make_valid_utf8(raw.cast("string"))
-
-
-def hour_of(ts: Column) -> Column:
-    return F.date_trunc("hour", ts)
-
-
-def day_of(ts: Column) -> Column:
-    return F.to_date(ts)
