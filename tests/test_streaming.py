@@ -13,7 +13,7 @@ from changeflow.plans.replicas import current_state_replica
 from changeflow.sources.records import change_stream_source
 from changeflow.streaming import pipelines as P
 from changeflow.streaming.sinks import DocumentTarget, read_documents, run_to_completion
-from helpers import EPOCH, normalised, record
+from helpers import EPOCH, normalised, record, records_df
 
 ONCE = {"availableNow": True}
 SCHEMA = "_id string, window struct<start: timestamp, end: timestamp>, count bigint"
@@ -166,3 +166,31 @@ def test_restart_changes_no_closed_window_count(spark, sf001, workdir):
     split_log(spark, sf001, os.path.join(workdir, "stopped-log"), only=[2, 3, 4])
     stopped = windows(spark, run("stopped"))
     assert stopped == whole and len(whole) > 0
+
+
+def test_only_the_days_of_changed_windows_are_written_again(spark, workdir):
+    log, store = os.path.join(workdir, "log"), os.path.join(workdir, "store")
+    day = 86_400_000
+    # Made-up inserts: two on the first day, then one on the third.
+    for n, times in enumerate([[1000, 2000, 2 * day], [2 * day + 1]]):
+        rows = [record({"payload": {"before": None, "after": {"id": t}, "op": "c", "ts_ms": t}}, offset=10 * n + i) for i, t in enumerate(times)]
+        records_df(spark, rows).coalesce(1).write.mode("append").parquet(log)
+        stream = change_stream_source(spark, log)
+        run_to_completion(P.window_counts_upsert(stream, store, os.path.join(workdir, "checkpoint"), trigger=ONCE))
+    assert sorted(r["count"] for r in P.read_upserted_counts(spark, store).collect()) == [2, 2]
+    held = P._window_table(store).epochs(spark)
+    assert set(held) == {0, 2} and held[0] < held[2]
+
+
+def test_records_read_again_are_decoded_once(spark, workdir, monkeypatch):
+    log = os.path.join(workdir, "log")
+    paths = [os.path.join(workdir, name) for name in ("events", "quarantine", "checkpoint")]
+    # A made-up insert, a broken record and rows read again.
+    good = {"payload": {"before": None, "after": {"id": 1}, "op": "c", "ts_ms": 1000, "source": {"schema": "inventory", "table": "customers", "ts_ms": 900, "lsn": 5}}}
+    for turn, most_blocks in enumerate((1000, 1000, 1)):  # the last turn looks through all blocks
+        monkeypatch.setattr(P, "MOST_BLOCKS", most_blocks)
+        rows = [record(good, offset=o) for o in (0, 5 << P.BLOCK_BITS, 7 + turn)] + [record("{broken", offset=1), record(good, offset=0)]
+        records_df(spark, rows).write.mode("append").parquet(log)
+        run_to_completion(P.decode_change_events(change_stream_source(spark, log), *paths, trigger=ONCE))
+    assert sorted(r.offset for r in spark.read.parquet(paths[0]).collect()) == [0, 7, 8, 9, 5 << P.BLOCK_BITS]
+    assert [r.offset for r in spark.read.parquet(paths[1]).collect()] == [1]
