@@ -1,8 +1,9 @@
 """Exact similarity join of texts by the Jaccard similarity of their word n-grams.
 
 Texts with the same set of shingles are one set from the start. A set can only
-have a partner if enough of its shingles occur in other sets, which one counting
-pass over all shingles tells. What is left is compared in tiles: sets of one
+have a partner if enough of its shingles occur in other sets. One counting pass
+over the least hashes of all sets rules most of them out, a second one over all
+shingles of the rest more. What is left is compared in tiles: sets of one
 size band that share one of their rarest shingles. In a tile, hashed bitmap
 signatures bound the overlap of two sets from above; only pairs that may reach
 the threshold have their sorted shingle arrays intersected.
@@ -10,7 +11,7 @@ the threshold have their sorted shingle arrays intersected.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +27,9 @@ from changeflow.llm.components import linked_groups
 
 SIGNATURE_BITS = 1024
 #: Shingles that one task counts at a time, and sets whose counts one task adds up.
-BUCKET_SHINGLES, PART_SETS = 2 << 20, 200_000
+BUCKET_SHINGLES, PART_SETS = 1 << 20, 200_000
+#: Bytes of text handled at a time, and shingles handed on at a time.
+SLICE, BATCH_SHINGLES = 4 << 20, 1 << 18
 #: Odd multipliers that mix word hashes by their place in a shingle.
 MIX = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9], np.uint64)
 
@@ -74,25 +77,38 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80, id_column
     kind = docs.schema[id_column]
 
     def describe(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, text in text_slices(batches, text_column):
+        for rows, text in text_slices(batches, text_column, SLICE):
             sets = shingle_sets(text, words)
             yield pa.RecordBatch.from_arrays([
                 rows.column(id_column), pa.array([_set_key(x) for x in sets], pa.int64()), pa.array([len(x) for x in sets], pa.int64())], [id_column, "set_key", "n"])
 
     def arrays(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, text in text_slices(batches, text_column):
+        for _, text in text_slices(batches, text_column, SLICE):
             sets = shingle_sets(text, words)
             yield pa.RecordBatch.from_arrays([
                 pa.array([_set_key(x) for x in sets], pa.int64()), pa.array([len(x) for x in sets], pa.int64()), _signatures(sets), binary_array(*_flat(sets))], ["set_key", "n", "bits", "shingles"])
 
     members = stored(docs.mapInArrow(describe, T.StructType([kind, T.StructField("set_key", T.LongType()), T.StructField("n", T.LongType())])), "shingle-sets")
     sets = members.filter("n > 0").groupBy("set_key").agg(F.max("n").alias("n"), F.min(id_column).alias("first_id"))
-    total, count = sets.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    own = _own_shingles(docs, text_column, words, total, count)
-    sets = stored(sets.join(own, "set_key", "left").withColumn("own", F.coalesce("own", F.lit(0))), "set-sizes")
-    open_sets = sets.filter(F.expr(f"100 * (n - own) >= {percent} * n"))
-    texts = match_ids(docs, stored(open_sets.select(F.col("first_id").alias(id_column)).distinct(), "open-ids"), id_column, "left_semi")
-    full = stored(texts.mapInArrow(arrays, "set_key long, n long, bits binary, shingles binary").dropDuplicates(["set_key"]), "open-sets")
+    sets = stored(sets, "set-sizes")
+
+    def still_open(rows: DataFrame, among: DataFrame, head: Callable[[np.ndarray], np.ndarray], sent: str, least: str) -> DataFrame:
+        """The sets of ``among`` that share at least ``least`` of their ``sent`` first shingles, counted over the texts ``rows``."""
+        total, count = among.agg(F.coalesce(F.sum(F.expr(sent)), F.lit(0)), F.count("*")).first()
+        own = _own_shingles(rows, text_column, words, head, int(total), count)
+        return stored(among.join(own, "set_key", "left").filter(F.expr(f"{sent} - coalesce(own, 0) >= {least}")).drop("own"), "open-sets")
+
+    def texts_of(rows: DataFrame, among: DataFrame) -> DataFrame:
+        return match_ids(rows, stored(among.select(F.col("first_id").alias(id_column)).distinct(), "open-ids"), id_column, "left_semi")
+
+    # Of the shingles in order of their hashes, the first k that two similar sets share stand among the first n - overlap + k of
+    # either. A set sends that many for k = n / 10; its partner may be smaller, so only a tenth of the overlap must be found.
+    overlap = f"cast(ceil({percent} * n / 100) as long)"
+    open_sets = still_open(docs, sets, lambda n: n + (percent * n // -100) - (n // -10), f"(n - {overlap} + cast(ceil(n / 10) as long))", f"ceil({overlap} / 10)")
+    texts = stored(texts_of(docs, open_sets), "open-texts")
+    open_sets = still_open(texts, open_sets, lambda n: n, "n", overlap)
+    texts = texts_of(texts, open_sets)
+    full = stored(texts.mapInArrow(arrays, "set_key long, n long, bits binary, shingles binary").dropDuplicates(["set_key"]), "open-shingles")
     # at the first shingle that two sets share, what follows it in either must hold the whole overlap
     reach = f"1 + least(n_a - place_a, n_b - place_b) >= ceil({percent} * (n_a + n_b) / {100 + percent})"
     groups = linked_groups(_tiles(full, percent), ["count", "shingle", "band"], lambda pairs: _overlapping(pairs, full, percent), ["n", "place", "others"], reach, "others / n")
@@ -104,46 +120,43 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80, id_column
         id_column, F.col("n").alias("n_shingles"), F.coalesce("component_id", F.col(id_column)).alias("component_id"))
 
 
-def _own_shingles(docs: DataFrame, text_column: str, words: int, total: int, sets: int) -> DataFrame:
-    """``set_key, own``: how many shingles of a set occur in no other set.
-
-    Shingles are dealt by their leading bits into buckets of about
-    BUCKET_SHINGLES. A shingle that a slice of documents holds in several sets is
-    sent once, without a set, so a frequent one stays small. 48 bits of a
-    shingle are sent: a clash only keeps a set that has no partner.
+def deal_shingles(flat: np.ndarray, owner: np.ndarray, buckets: int) -> pa.RecordBatch:
+    """A row ``bucket, owners, shingles`` for each bucket of the shingles ``flat`` of the sets ``owner``; a repeated one stands once, for set 0."""
+    order = np.argsort(flat)
+    flat, owner = flat[order], owner[order]
+    again = np.append(False, flat[1:] == flat[:-1])[: len(flat)]
+    owner[again | np.append(again[1:], False)[: len(flat)]] = 0
+    flat, owner = flat[~again], owner[~again]
+    bucket = ((flat * MIX[2] >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int64)
+    order = np.argsort(bucket, kind="stable")
+    found, first = np.unique(bucket[order], return_index=True)
+    ends = np.append(first, len(flat))
+    return pa.RecordBatch.from_arrays([
+        pa.array(found), binary_array(owner[order], ends), binary_array(flat[order].astype(np.uint32), ends)], ["bucket", "owners", "shingles"])
+
+
+def _own_shingles(docs: DataFrame, text_column: str, words: int, head: Callable[[np.ndarray], np.ndarray], total: int, sets: int) -> DataFrame:
+    """``set_key, own``: how many of the first ``head(n)`` shingles of a set of n are among those of no other set.
+
+    The ``total`` shingles are dealt by a hash into buckets of about
+    BUCKET_SHINGLES. Each takes 12 bytes, however many buckets there are. A
+    shingle that a slice of documents holds in several sets is sent once, without
+    a set, so a frequent one stays small. 32 bits of a shingle are sent beside its
+    bucket: a clash only keeps a set that has no partner.
     """
     buckets, parts = total // BUCKET_SHINGLES + 1, sets // PART_SETS + 1
 
     def deal(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, text in text_slices(batches, text_column):
+        for _, text in text_slices(batches, text_column, SLICE):
             distinct = {_set_key(x): x for x in shingle_sets(text, words) if len(x)}
-            flat, offsets = _flat(list(distinct.values()))
-            owner = np.repeat(np.array(list(distinct), np.int64), np.diff(offsets))
-            order = np.argsort(flat)
-            again = np.append(False, flat[order[1:]] == flat[order[:-1]])
-            owner[order[again | np.append(again[1:], False)]] = 0
-            keep = np.ones(len(flat), bool)
-            keep[order[again]] = False
-            flat, owner = flat[keep], owner[keep]
-            bucket = ((flat >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int64)
-            order = np.argsort(bucket, kind="stable")
-            flat, owner, bucket = flat[order], owner[order], bucket[order]
-            runs = np.flatnonzero(np.append(True, (owner[1:] != owner[:-1]) | (bucket[1:] != bucket[:-1]))[: len(flat)])
-            ends = np.append(runs[1:], len(flat))
-            found, first = np.unique(bucket[runs], return_index=True)
-            first = np.append(first, len(runs))
-            bits = np.ascontiguousarray(flat >> np.uint64(16)).view(np.uint8).reshape(-1, 8)[:, :6].reshape(-1)
-            yield pa.RecordBatch.from_arrays([
-                pa.array(found), binary_array(owner[runs], first), binary_array((ends - runs).astype(np.int32), first),
-                binary_array(bits, 6 * np.append(runs, len(flat))[first])], ["bucket", "owners", "lengths", "shingles"])
+            sizes = head(np.fromiter(map(len, distinct.values()), np.int64, len(distinct)))
+            flat, _ = _flat([x[:size] for x, size in zip(distinct.values(), sizes, strict=True)])
+            yield deal_shingles(flat, np.repeat(np.fromiter(distinct, np.int64, len(distinct)), sizes), buckets)
 
     def count(group: pa.Table) -> pa.Table:
-        owners, lengths, bits = (np.frombuffer(b"".join(group.column(c).to_pylist()), kind) for c, kind in (("owners", np.int64), ("lengths", np.int32), ("shingles", np.uint8)))
-        shingles = np.zeros((len(bits) // 6, 8), np.uint8)
-        shingles[:, :6] = bits.reshape(-1, 6)
-        shingles = shingles.view(np.uint64).reshape(-1)
+        owner, shingles = (np.frombuffer(b"".join(group.column(c).to_pylist()), kind) for c, kind in (("owners", np.int64), ("shingles", np.uint32)))
         order = np.argsort(shingles)
-        shingles, owner = shingles[order], np.repeat(owners, lengths)[order]
+        shingles, owner = shingles[order], owner[order]
         starts = np.flatnonzero(np.append(True, shingles[1:] != shingles[:-1]))
         low = np.minimum.reduceat(owner, starts)
         keys, own = np.unique(low[(low == np.maximum.reduceat(owner, starts)) & (low != 0)], return_counts=True)
@@ -158,7 +171,7 @@ def _own_shingles(docs: DataFrame, text_column: str, words: int, total: int, set
         keys, place = np.unique(keys, return_inverse=True)
         return pa.table({"set_key": keys, "own": np.bincount(place, own, len(keys)).astype(np.int64)})
 
-    dealt = docs.mapInArrow(deal, "bucket long, owners binary, lengths binary, shingles binary")
+    dealt = docs.mapInArrow(deal, "bucket long, owners binary, shingles binary")
     counted = dealt.groupBy("bucket").applyInArrow(count, "part long, keys binary, own binary")
     return counted.groupBy("part").applyInArrow(add, "set_key long, own long")
 
@@ -177,11 +190,15 @@ def _tiles(sets: DataFrame, percent: int) -> DataFrame:
     """
     def each(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [np.frombuffer(x, np.int64) for x in batch.column("shingles").to_pylist()]
-            sizes = [len(x) for x in found]
-            yield pa.RecordBatch.from_arrays([
-                pa.array(np.repeat(batch.column("set_key").to_numpy(), sizes)), pa.array(np.repeat(batch.column("n").to_numpy(), sizes)),
-                pa.array(np.concatenate([np.zeros(0, np.int64), *found]))], ["node", "n", "shingle"])
+            ends, first = np.cumsum(batch.column("n").to_numpy()), 0
+            while first < len(batch):
+                last = max(int(np.searchsorted(ends, (ends[first - 1] if first else 0) + BATCH_SHINGLES, "right")), first + 1)
+                part = batch.slice(first, last - first)
+                size = part.column("n").to_numpy()
+                yield pa.RecordBatch.from_arrays([
+                    pa.array(np.repeat(part.column("set_key").to_numpy(), size)), pa.array(np.repeat(size, size)),
+                    pa.array(np.frombuffer(b"".join(part.column("shingles").to_pylist()), np.int64))], ["node", "n", "shingle"])
+                first = last
 
     rows = sets.select("set_key", "n", "shingles").mapInArrow(each, "node long, n long, shingle long")
     often = rows.groupBy("shingle").count().filter("count > 1")

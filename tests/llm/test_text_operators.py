@@ -64,6 +64,17 @@ def test_similar_documents(docs, texts):
     assert got == {i: (len(s), group[i]) for i, s in enumerate(sets)}
 
 
+def test_similar_documents_in_many_buckets(docs, monkeypatch):
+    """Few shingles a bucket change no group, and a shingle takes 12 bytes in any number of buckets."""
+    want = sorted(ngram_join.similar_groups(docs).collect())
+    monkeypatch.setattr(ngram_join, "BUCKET_SHINGLES", 100)
+    assert sorted(ngram_join.similar_groups(docs).collect()) == want
+    found = np.random.default_rng(5).integers(0, 2**64, 20_000, np.uint64)
+    for buckets in (1, 2_000):
+        dealt = ngram_join.deal_shingles(found, np.repeat(np.arange(1, 41), 500), buckets)
+        assert sum(len(x) for c in ("owners", "shingles") for x in dealt.column(c).to_pylist()) == 12 * len(found)
+
+
 def test_components_of_chains(spark):
     """Two chains with mixed node numbers, a repeated link and a link of a node to itself."""
     order = random.Random(3).sample(range(60), 60)
