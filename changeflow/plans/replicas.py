@@ -17,6 +17,7 @@ from changeflow.operators.sequence import with_previous, with_prior_max
 from changeflow.plans.common import CUSTOMERS_TOPIC, ORDERS_TOPIC, STOCK_TOPIC, events, records
 from changeflow.schemas import OPERATIONS
 from changeflow.session import shared_dir, write_table
+from changeflow.sources.records import rows_at, with_places
 from changeflow.plans.snapshots import version_rows
 from changeflow.streaming.tables import KeyedTable
 
@@ -260,16 +261,19 @@ def dedupe_redeliveries(spark: SparkSession, base: str, path: str | None = None)
     return write_table(groups.select("topic", "_first.partition", "_first.offset", "copies"), "distinct-events", path)
 
 
+def latest_records(recs: DataFrame) -> DataFrame:
+    """Each key's latest record per partition, as text; deleted keys and records without a key are left out.
+
+    The latest records are found without their values, which are then fetched by place.
+    """
+    recs = with_places(recs.where(F.col("key").isNotNull()))
+    record = F.struct("offset", F.col("value").isNotNull().alias("is_set"), "_file", "_row").alias("record")
+    latest = recs.select("topic", "partition", "key", record).groupBy("topic", "partition", "key").agg(F.max("record").alias("last"))
+    return rows_at(recs, latest.select("last.*").where("is_set").select("_file", "_row")).select(
+        "topic", "partition", utf8_text(F.col("key")).alias("key"), "offset", utf8_text(F.col("value")).alias("value"))
+
+
 @utc_query
 def compact_topic(spark: SparkSession, base: str, path: str | None = None) -> DataFrame:
     """The log as key-based compaction leaves it: each key's latest record per partition, deleted keys dropped."""
-    recs = records(spark, base).where(F.col("key").isNotNull())
-    latest = recs.groupBy("topic", "partition", "key").agg(
-        F.max_by(F.struct("offset", "value"), "offset").alias("last")
-    )
-    kept = latest.where(F.col("last.value").isNotNull())
-    rows = kept.select(
-        "topic", "partition", utf8_text(F.col("key")).alias("key"),
-        F.col("last.offset").alias("offset"), utf8_text(F.col("last.value")).alias("value"),
-    )
-    return write_table(rows, "compacted-log", path, ["topic"])
+    return write_table(latest_records(records(spark, base)), "compacted-log", path, ["topic"], gather=False)
