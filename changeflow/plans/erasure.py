@@ -12,7 +12,8 @@ from changeflow.functions.scalars import json_int, utf8_text
 from changeflow.operators.replica import latest_state, row_effects
 from changeflow.plans.common import CUSTOMERS_TOPIC, records
 from changeflow.plans.replicas import customer_events, follow_links
-from changeflow.session import run_dir, utc_query
+from changeflow.session import run_dir, utc_query, write_table
+from changeflow.sources.records import rows_at, with_places
 
 PERSONAL = ("first_name", "last_name", "email", "phone")
 _RECORD = ["partition", "offset"]
@@ -59,18 +60,22 @@ def erase_rows(recs: DataFrame, erased: DataFrame) -> DataFrame:
     Adds ``erased``: whether an image was changed. A value that is no change event
     can't be cleaned, so it stays only if its key names an id that isn't erased.
     Which images to change is found on narrow rows; the values themselves are
-    shuffled once, by their place in the log, so a busy customer burdens no task.
+    shuffled once, by their place in the files, so a busy customer burdens no task.
     """
+    placed = with_places(recs)
+    places = placed.select(*_RECORD, F.struct("_file", "_row").alias("at")).groupBy(*_RECORD).agg(F.min("at").alias("at"))
     seen = decode_records(recs, images=True, source=False).select(
         *_RECORD, "is_event", (F.col("status") == "tombstone").alias("tombstone"), image_id(F.col("before")).alias("before"),
         image_id(F.col("after")).alias("after"), json_int(F.get_json_object("key", "$.id")).alias("key_id")).distinct()
+    seen = write_table(seen.join(places, _RECORD), "log-images")
     ids = seen.select(*_RECORD, F.explode(F.create_map(*(x for c in ("before", "after", "key_id") for x in (F.lit(c), F.col(c))))).alias("place", "id"))
-    hits = ids.join(erased.distinct(), "id").groupBy(*_RECORD).agg(F.collect_set("place").alias("places"))
-    held = lambda place: F.coalesce(F.array_contains("places", place), F.lit(False))
+    hits = ids.join(erased.distinct(), "id").groupBy(*_RECORD).agg(
+        *(F.bool_or(F.col("place") == c).alias(f"held_{c}") for c in ("before", "after", "key_id")))
+    held = lambda place: F.coalesce(f"held_{place}", F.lit(False))
     marked = seen.join(hits, _RECORD, "left").select(
-        *_RECORD, *((F.col("is_event") & held(c)).alias(f"in_{c}") for c in ("before", "after")),
+        "at.*", *((F.col("is_event") & held(c)).alias(f"in_{c}") for c in ("before", "after")),
         (F.col("is_event") | F.col("tombstone") | (F.col("key_id").isNotNull() & ~held("key_id"))).alias("stays"))
-    rows = recs.dropDuplicates(_RECORD).join(marked.where("stays"), _RECORD)
+    rows = rows_at(placed, marked.where("stays"))
     change = F.col("in_before") | F.col("in_after")
     new = F.when(change, F.encode(erase_images(F.col("value").cast("string"), F.col("in_before"), F.col("in_after")), "UTF-8"))
     return rows.select(*(F.coalesce(new, "value").alias("value") if c == "value" else c for c in recs.columns), change.alias("erased"))

@@ -5,8 +5,8 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from changeflow.plans import replicas, snapshots, streams
-from changeflow.sources.records import change_stream_source
+from changeflow.plans import erasure, replicas, snapshots, streams
+from changeflow.sources.records import change_records, change_stream_source
 from changeflow.streaming import pipelines as P
 from changeflow.streaming.sinks import run_to_completion
 from helpers import normalised, record, records_df
@@ -39,6 +39,13 @@ def test_a_partition_that_lags_by_days_loses_nothing(spark, workdir, job):
     assert sorted(r.offset for r in spark.read.parquet(f"{workdir}/out").collect()) == [0, 1, 2]
 
 
+@pytest.mark.parametrize("rewrite", [replicas.latest_records, lambda log: erasure.erase_rows(log, log.sparkSession.range(5))])
+def test_rewriting_a_log_groups_no_values(spark, sf001, rewrite):
+    """A task that groups whole values holds all those of its well compressed file at once."""
+    plan = rewrite(change_records(spark, sf001))._jdf.queryExecution().optimizedPlan().toString()
+    assert not [line for line in plan.splitlines() if "Aggregate" in line and "value#" in line]
+
+
 def test_the_console_prints_every_row(spark, workdir, capfd):
     records_df(spark, [event(i) for i in range(50)]).write.parquet(f"{workdir}/log")
     run_to_completion(P.inserts_to_console(change_stream_source(spark, f"{workdir}/log"), trigger=ONCE))
