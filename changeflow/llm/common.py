@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from changeflow.session import run_dir
 
 #: Bytes of text that one step inside a task handles at a time; a longer text is a step of its own.
-SLICE_BYTES = 12 << 20
+SLICE_BYTES = 4 << 20
 #: Bytes of ids that may be broadcast; larger id lists are joined by a shuffle.
 BROADCAST_BYTES = 32 << 20
 
@@ -63,7 +63,8 @@ def match_ids(rows: DataFrame, ids: DataFrame, column: str, how: str) -> DataFra
 def text_slices(batches: Iterable[pa.RecordBatch], column: str, size: int = SLICE_BYTES) -> Iterator[tuple[pa.RecordBatch, pa.Array]]:
     """Cut Arrow batches into slices of about ``size`` bytes of text.
 
-    Yields each slice with its text column, nulls replaced by empty texts.
+    Yields each slice with its text column, nulls replaced by empty texts. Memory
+    that a slice no longer needs goes back to the system, as Spark keeps idle workers.
     """
     for batch in batches:
         text = batch.column(column).cast(pa.string()).fill_null("")
@@ -74,6 +75,8 @@ def text_slices(batches: Iterable[pa.RecordBatch], column: str, size: int = SLIC
             stop = max(start + 1, int(np.searchsorted(ends, before + size, "right")))
             yield batch.slice(start, stop - start), text.slice(start, stop - start)
             start = stop
+        del batch, text
+        pa.default_memory_pool().release_unused()
 
 
 def strings(values: pa.Array) -> list[str]:
