@@ -2,8 +2,9 @@
 
 Lines are compared regardless of case and spacing. Equal lines belong together
 whatever their length. Other lines are compared by their overlapping character
-shingles: MinHash values, taken in bands, find lines that may be alike, and their
-whole shingle sets are then compared exactly. Of each group of linked lines one stays.
+shingles: MinHash values, taken in bands, find lines that may be alike. One bit of
+every value tells most of the others apart; what is left has its whole shingle sets
+compared exactly. Of each group of linked lines one stays.
 """
 
 from __future__ import annotations
@@ -24,6 +25,8 @@ from changeflow.llm.components import linked_groups
 SHINGLE_CHARS = 5
 #: With these, lines at a similarity of 0.8 share a band with a chance of 99 %.
 BANDS, BAND_VALUES = 16, 6
+#: Band keys that one task searches for repeated ones at a time.
+BUCKET_KEYS = 1 << 20
 #: Bytes of text handled at a time, and shingles.
 SLICE, CACHED = 1 << 19, 1 << 15
 MIX = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93, 0xA0761D6478BD642F], np.uint64)
@@ -59,19 +62,23 @@ def similarities(left: pa.Array, right: pa.Array) -> np.ndarray:
     for lines in (left, right):
         found, count = shingles(lines)
         pair = np.repeat(np.arange(len(lines), dtype=np.uint64), count) << np.uint64(48)
-        sets.append(np.unique(pair | (found >> np.uint64(16))))
-    sizes = sum(np.bincount((x >> np.uint64(48)).astype(np.int64), minlength=len(left)) for x in sets)
-    both = np.intersect1d(*sets, assume_unique=True) >> np.uint64(48)
-    both = np.bincount(both.astype(np.int64), minlength=len(left))
+        found = np.sort(pair | (found >> np.uint64(16)))  # many times faster than np.unique
+        sets.append(found[np.append(True, found[1:] != found[:-1])[: len(found)]])
+    found = np.sort(np.concatenate(sets))
+    sizes, both = (np.bincount((x >> np.uint64(48)).astype(np.int64), minlength=len(left)) for x in (found, found[1:][found[1:] == found[:-1]]))
     return both / np.maximum(sizes - both, 1)
 
 
-def band_keys(lines: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The keys of each line's bands (a row for each line that has shingles), and the number of shingles of all lines."""
+def band_keys(lines: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The keys of each line's bands and its sketch (a row for each line that has shingles), and the number of shingles of all lines.
+
+    The sketch holds one bit of every MinHash value, in two numbers.
+    """
     found, count = shingles(lines)
     some = count[count > 0]
     low = (found >> np.uint64(32)).astype(np.uint32)
     keys, ends, draw = np.zeros((len(some), BANDS), np.uint64), np.cumsum(some), np.random.default_rng(1)
+    sketches = np.zeros((len(some), 2), np.uint64)
     drawn = draw.integers(0, 2**32, (BANDS, BAND_VALUES), np.uint32) | np.uint32(1)
     first = 0
     while first < len(some):  # in parts that fit the processor's cache
@@ -80,11 +87,53 @@ def band_keys(lines: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         part, starts = low[start : ends[last - 1]], ends[first:last] - some[first:last] - start
         turned = np.empty_like(part)
         for band in range(BANDS):
-            for factor in drawn[band]:
+            for value, factor in enumerate(drawn[band]):
                 least = np.minimum.reduceat(np.multiply(part, factor, out=turned), starts)
                 keys[first:last, band] = _mixed(keys[first:last, band] + MIX[1] * least + np.uint64(band + 1))
+                bit = _mixed(least.astype(np.uint64)) >> np.uint64(40) & np.uint64(1)
+                sketches[first:last, band % 2] |= bit << np.uint64(band // 2 * BAND_VALUES + value)
         first = last
-    return keys, count
+    return keys, sketches, count
+
+
+def most_apart(similarity: float) -> int:
+    """Sketch bits in which lines at ``similarity`` differ at most, up to five standard deviations."""
+    values, chance = BANDS * BAND_VALUES, (1 - similarity) / 2
+    return int(values * chance + 5 * (values * chance * (1 - chance)) ** 0.5)
+
+
+def _shared_bands(lines: DataFrame) -> DataFrame:
+    """``band, node, n`` for the bands that n > 1 different lines have, from the packed ``bands`` of ``line_key``.
+
+    The keys are dealt by their upper bits into buckets of about BUCKET_KEYS, at 12 bytes each.
+    """
+    buckets = lines.count() * BANDS // BUCKET_KEYS + 1
+
+    def deal(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys = np.frombuffer(b"".join(batch.column("bands").to_pylist()), np.uint64)
+            nodes = np.repeat(batch.column("line_key").to_numpy(), BANDS)
+            bucket = ((keys >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int64)
+            order = np.argsort(bucket, kind="stable")
+            found, first = np.unique(bucket[order], return_index=True)
+            ends = np.append(first, len(keys))
+            yield pa.RecordBatch.from_arrays([
+                pa.array(found), binary_array(nodes[order], ends), binary_array(keys[order].astype(np.uint32), ends)], ["bucket", "nodes", "keys"])
+
+    def repeated(group: pa.Table) -> pa.Table:
+        nodes, keys = (np.frombuffer(b"".join(group.column(c).to_pylist()), kind) for c, kind in (("nodes", np.int64), ("keys", np.uint32)))
+        order = np.lexsort((nodes, keys))
+        nodes, keys = nodes[order], keys[order]
+        new = np.append(True, (nodes[1:] != nodes[:-1]) | (keys[1:] != keys[:-1]))
+        nodes, keys = nodes[new], keys[new]
+        starts = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
+        n = np.diff(np.append(starts, len(keys)))
+        n = np.repeat(n, n)
+        band = (group.column("bucket")[0].as_py() << 32) + keys.astype(np.int64)
+        return pa.table({"band": band[n > 1], "node": nodes[n > 1], "n": n[n > 1]})
+
+    dealt = lines.select("line_key", "bands").mapInArrow(deal, "bucket long, nodes binary, keys binary")
+    return stored(dealt.groupBy("bucket").applyInArrow(repeated, "band long, node long, n long"), "shared-bands")
 
 
 def _line_keys(lines: pa.Array) -> pa.Array:
@@ -112,7 +161,7 @@ def repeated_lines(docs: DataFrame, similarity: float = 0.8, id_column: str = "d
             lines, offsets = normal_lines(text)
             coded = lines.dictionary_encode()
             codes, distinct = coded.indices.to_numpy(), coded.dictionary
-            keys, count = band_keys(distinct)
+            keys, sketches, count = band_keys(distinct)
             place = np.flatnonzero(pc.not_equal(lines, "").to_numpy(zero_copy_only=False))
             row = np.repeat(np.arange(len(text)), np.diff(offsets))[place]
             code = codes[place]
@@ -121,14 +170,11 @@ def repeated_lines(docs: DataFrame, similarity: float = 0.8, id_column: str = "d
             shown[first] = count[code[first]] > 0
             at = np.cumsum(count > 0) - 1
             bands = binary_array(keys[at[code[shown]]].reshape(-1), np.append(0, np.cumsum(shown)) * BANDS)
+            bits = np.zeros((len(place), 2), np.int64)
+            bits[shown] = sketches[at[code[shown]]].view(np.int64)
             yield pa.RecordBatch.from_arrays([
-                rows.column("doc").take(pa.array(row)), pa.array((place - offsets[row]).astype(np.int32)), _line_keys(distinct).take(pa.array(code)), bands],
-                ["doc", "line_no", "line_key", "bands"])
-
-    def unpack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            keys = np.frombuffer(b"".join(batch.column("bands").to_pylist()), np.int64)
-            yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(np.repeat(batch.column("line_key").to_numpy(), BANDS))], ["band", "node"])
+                rows.column("doc").take(pa.array(row)), pa.array((place - offsets[row]).astype(np.int32)), _line_keys(distinct).take(pa.array(code)), bands, *(pa.array(x) for x in bits.T)],
+                schema.names)
 
     def texts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, text in text_slices(batches, "text", SLICE):
@@ -136,15 +182,16 @@ def repeated_lines(docs: DataFrame, similarity: float = 0.8, id_column: str = "d
             lines = lines.filter(pc.greater_equal(pc.utf8_length(lines), SHINGLE_CHARS))
             yield pa.RecordBatch.from_arrays([_line_keys(lines), lines], ["line_key", "line"])
 
-    schema = T.StructType([docs.schema["doc"], T.StructField("line_no", T.IntegerType()), T.StructField("line_key", T.LongType()), T.StructField("bands", T.BinaryType())])
+    schema = T.StructType([docs.schema["doc"], T.StructField("line_no", T.IntegerType()), T.StructField("line_key", T.LongType()), T.StructField("bands", T.BinaryType()),
+                           T.StructField("even", T.LongType()), T.StructField("odd", T.LongType())])
     lines = stored(docs.mapInArrow(describe, schema), "lines")
-    distinct = lines.filter("length(bands) > 0").select("line_key", "bands").dropDuplicates(["line_key"])
-    bands = stored(distinct.mapInArrow(unpack, "band long, node long"), "line-bands")
-    shared = stored(bands.join(bands.groupBy("band").count().filter("count > 1"), "band"), "shared-bands")
+    banded = lines.filter("length(bands) > 0")
+    shared = _shared_bands(banded)
     # the line that others were edited from shares most bands with them
-    shared = stored(shared.join(shared.groupBy("node").agg(F.sum("count").alias("others")), "node").drop("count"), "shared-bands")
-    near = stored(shared.select(F.col("node").alias("line_key")).distinct(), "near-lines")
-    written = stored(match_ids(docs.mapInArrow(texts, "line_key long, line string"), near, "line_key", "left_semi").dropDuplicates(["line_key"]), "line-texts")
+    near = shared.groupBy("node").agg(F.sum("n").alias("others")).withColumnRenamed("node", "line_key")
+    near = stored(near.join(banded.select("line_key", "even", "odd"), "line_key").distinct(), "near-lines")
+    shared = stored(shared.drop("n").join(near.withColumnRenamed("line_key", "node"), "node"), "shared-bands")
+    written = stored(match_ids(docs.mapInArrow(texts, "line_key long, line string"), near.select("line_key"), "line_key", "left_semi").dropDuplicates(["line_key"]), "line-texts")
 
     def verify(pairs: DataFrame) -> DataFrame:
         for x in "ab":
@@ -162,9 +209,10 @@ def repeated_lines(docs: DataFrame, similarity: float = 0.8, id_column: str = "d
 
         return pairs.mapInArrow(alike, "a long, b long")
 
-    groups = linked_groups(shared, ["band"], verify, ["others"], typical="others").withColumnRenamed("node", "line_key")
+    possible = f"bit_count(even_a ^ even_b) + bit_count(odd_a ^ odd_b) <= {most_apart(similarity)}"
+    groups = linked_groups(shared, ["band"], verify, ["others", "even", "odd"], possible, "others").withColumnRenamed("node", "line_key")
     first = lines.groupBy("line_key").agg(F.count("*").alias("n"), F.min(F.struct("doc", "line_no")).alias("first")).join(groups, "line_key", "left")
-    first = stored(first.withColumn("group", F.coalesce("component", "line_key")), "first-lines")
+    first = stored(first.filter("n > 1 or component is not null").withColumn("group", F.coalesce("component", "line_key")), "first-lines")
     kept = first.groupBy("group").agg(F.sum("n").alias("n"), F.min("first").alias("kept")).filter("n > 1")
     kept = stored(first.select("line_key", "group").join(kept, "group").select("line_key", "kept"), "kept-lines")
     dropped = lines.join(kept, "line_key").filter(~F.struct("doc", "line_no").eqNullSafe(F.col("kept"))).select("doc", "line_no")

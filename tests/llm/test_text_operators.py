@@ -269,6 +269,21 @@ def test_similar_lines_are_found_as_by_brute_force():
     assert close.sum() > 300 and (one == two).any(1)[close].mean() > 0.98
 
 
+def test_sketches_tell_unlike_lines_apart():
+    """Made-up lines with one word in three replaced, or one letter changed: only the latter may be compared in full."""
+    import pyarrow as pa
+
+    rng = random.Random(3)
+    word = lambda: "".join(rng.choices("abcdefghi", k=rng.randint(3, 9)))
+    lines = [[word() for _ in range(40)] for _ in range(500)]
+    unlike = [[word() if i % 3 == 0 else x for i, x in enumerate(line)] for line in lines]
+    edited = [[*line[:20], "xyz", *line[21:]] for line in lines]
+    one, two, three = (line_dedup.band_keys(pa.array([" ".join(line) for line in x]))[1] for x in (lines, unlike, edited))
+    apart = lambda x, y: np.bitwise_count(x ^ y).sum(1) > line_dedup.most_apart(0.8)
+    assert apart(one, two).mean() > 0.8
+    assert not apart(one, three).any()
+
+
 def test_lines_are_compared_in_all_their_characters(spark):
     """Made-up lines: a letter changed within a word, long numbers that differ at the end, short and blank lines."""
     edited = "considerable improvements throughout several neighbouring municipalities"
