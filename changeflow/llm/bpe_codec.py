@@ -21,8 +21,8 @@ from changeflow.llm.common import binary_array, spread, strings, text_slices, wo
 
 #: Bytes of text handled at a time.
 SLICE = 1 << 20
-#: Distinct words that a task keeps encoded; beyond that it starts a new table.
-TABLE_WORDS = 100_000
+#: Distinct words that a task keeps encoded; beyond that it keeps the half of them that most slices held.
+TABLE_WORDS = 200_000
 #: Distinct words encoded at a time; the library's results take far more memory than the ids.
 WORDS = 20_000
 
@@ -39,21 +39,34 @@ class WordTable:
         size = self.tokenizer.get_vocab_size(with_added_tokens=True)
         self.pieces = pa.array([self.tokenizer.id_to_token(i) or "" for i in range(size)])
         self.most = most
-        self._empty()
-
-    def _empty(self) -> None:
         self.words = self.spelled = pa.array([], pa.string())
         self.ids, self.starts, self.lengths = np.zeros(0, np.uint32), np.zeros(0, np.int64), np.zeros(0, np.int64)
+        self.met = np.zeros(0, np.int64)
+
+    def _keep(self, most: int) -> None:
+        """Keep the ``most`` words that most slices held."""
+        kept = np.sort(np.argsort(-self.met, kind="stable")[:most])
+        self.words, self.spelled = self.words.take(pa.array(kept)), self.spelled.take(pa.array(kept))
+        self.ids = self.ids[spread(self.starts[kept], self.lengths[kept])]
+        self.lengths, self.met = self.lengths[kept], self.met[kept]
+        self.starts = np.cumsum(self.lengths) - self.lengths
 
     def places(self, words: pa.Array) -> np.ndarray:
         """Where distinct ``words`` stand in the table, after adding those that it lacks."""
-        new = words.filter(pc.invert(pc.is_in(words, self.words)))
-        if len(self.words) and len(self.words) + len(new) > self.most:
-            self._empty()
-            new = words
+        places = self._find(words)
+        if len(self.words) and len(self.words) + (places < 0).sum() > self.most:
+            self._keep(self.most // 2)
+            places = self._find(words)
+        lacking, known = places < 0, len(self.words)
+        new = words.filter(pa.array(lacking))
         for first in range(0, len(new), WORDS):
             self._add(new.slice(first, WORDS))
-        return pc.index_in(words, self.words).to_numpy().astype(np.int64)
+        places[lacking] = known + np.arange(len(new))
+        self.met[places] += 1
+        return places
+
+    def _find(self, words: pa.Array) -> np.ndarray:
+        return pc.index_in(words, self.words).fill_null(-1).to_numpy().astype(np.int64)
 
     def _add(self, words: pa.Array) -> None:
         coded = [x.ids for x in self.tokenizer.encode_batch_fast(strings(words), add_special_tokens=False)]
@@ -64,6 +77,7 @@ class WordTable:
         self.words, self.spelled = pa.concat_arrays([self.words, words]), pa.concat_arrays([self.spelled, spelled])
         self.starts = np.append(self.starts, len(self.ids) + np.cumsum(lengths) - lengths)
         self.ids, self.lengths = np.append(self.ids, ids), np.append(self.lengths, lengths)
+        self.met = np.append(self.met, np.zeros(len(words), np.int64))
 
 
 def encode_decode(docs: DataFrame, vocabulary: bytes, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:

@@ -155,7 +155,23 @@ def test_frequent_words_are_encoded_once_a_task():
     for words in (["the", "cat"], ["the", "dog"], ["cat", "the"], ["a", "b", "c", "the"], ["the"]):
         ids = [table.ids[table.starts[p] : table.starts[p] + table.lengths[p]].tolist() for p in table.places(pa.array(words))]
         assert ids == [table.tokenizer.encode(w, add_special_tokens=False).ids for w in words]
-    assert added == ["the", "cat", "dog", "a", "b", "c", "the"]
+    assert added == ["the", "cat", "dog", "a", "b", "c"]
+
+
+def test_full_word_table_keeps_frequent_words(monkeypatch):
+    import pyarrow as pa
+
+    table, added = bpe_codec.WordTable(jobs.vocabulary("word_bpe_49k.json"), most=8), []
+    add = table._add
+    monkeypatch.setattr(table, "_add", lambda words: (added.extend(words.to_pylist()), add(words)))
+    for i in range(10):
+        words = ["the", *(f"word{'abcdefghij'[i]}{x}" for x in "abc"), "of"]
+        places = table.places(pa.array(words))
+        assert table.words.take(pa.array(places)).to_pylist() == words
+        got = [table.ids[table.starts[x] : table.starts[x] + table.lengths[x]].tolist() for x in places]
+        assert got == [table.tokenizer.encode(x, add_special_tokens=False).ids for x in words]
+        assert len(table.words) <= 8
+    assert added.count("the") == added.count("of") == 1
 
 
 def test_packed_documents_keep_their_tokens(docs, texts):
