@@ -48,7 +48,8 @@ def connected(links: DataFrame) -> DataFrame:
 
 
 def linked_groups(shared: DataFrame, keys: list[str], verify: Callable[[DataFrame], DataFrame], extra: Sequence[str] = (),
-                  possible: str = "true", typical: str = "0") -> DataFrame:
+                  possible: str = "true", typical: str = "0",
+                  describe: Callable[[DataFrame], DataFrame] | None = None, alike: str = "true") -> DataFrame:
     """``node, component`` of all nodes linked by pairs that share a key and pass ``verify``.
 
     ``shared`` is a stored table with a row ``keys, node`` for each key of a node.
@@ -58,7 +59,10 @@ def linked_groups(shared: DataFrame, keys: list[str], verify: Callable[[DataFram
     their names; every link must meet it under the smallest key that its nodes
     share. Pairs that don't meet it are never verified. ``typical`` is high for nodes
     that are like most others under their keys; such a node is the first centre, as
-    a text that many others were edited from links them all at once.
+    a text that many others were edited from links them all at once. ``describe`` takes
+    the distinct nodes ``node`` that are still to be compared in full and returns them with
+    further columns; ``alike`` is a condition on these, like ``possible``, that every link
+    meets. It keeps nodes that only share a key from being paired.
     """
     marks = [F.bit_xor(F.xxhash64("node", F.lit(i))).alias(f"mark_{i}") for i in range(2)]
     groups = shared.groupBy(*keys).agg(F.count("*").alias("n"), *marks).filter("n > 1")
@@ -81,6 +85,8 @@ def linked_groups(shared: DataFrame, keys: list[str], verify: Callable[[DataFram
         rows = stored(parts.join(apart, keys, "left_semi"), "key-parts")
         if new.isEmpty():
             break
-    one, two = (rows.select(*keys, F.col("node").alias(n), *(F.col(c).alias(f"{c}_{n}") for c in ("part", *extra))) for n in "ab")
-    rest = one.join(two, keys).filter(f"a < b and part_a <> part_b and {possible}").select("a", "b").distinct()
+    if describe is not None:
+        rows = stored(rows.join(stored(describe(rows.select("node").distinct()), "described-nodes"), "node"), "key-parts")
+    one, two = (rows.select(*keys, F.col("node").alias(n), *(F.col(c).alias(f"{c}_{n}") for c in rows.columns if c not in (*keys, "node"))) for n in "ab")
+    rest = one.join(two, keys).filter(f"a < b and part_a <> part_b and {possible} and {alike}").select("a", "b").distinct()
     return connected(links.unionByName(verify(stored(rest, "pairs"))))

@@ -3,8 +3,10 @@
 Lines are compared regardless of case and spacing. Equal lines belong together
 whatever their length. Other lines are compared by their overlapping character
 shingles: MinHash values, taken in bands, find lines that may be alike. One bit of
-every value tells most of the others apart; what is left has its whole shingle sets
-compared exactly. Of each group of linked lines one stays.
+every value tells most of the others apart. Lines that share a long passage but are
+not alike are told apart by maps of their shingles, so that their pairs are never made;
+what is left has its whole shingle sets compared exactly. Of each group of linked
+lines one stays.
 """
 
 from __future__ import annotations
@@ -25,6 +27,8 @@ from changeflow.llm.components import linked_groups
 SHINGLE_CHARS = 5
 #: With these, lines at a similarity of 0.8 share a band with a chance of 99 %.
 BANDS, BAND_VALUES = 16, 6
+#: 64-bit numbers of a shingle map, and lines that are mapped at a time.
+MAP_WORDS, MAP_LINES = 16, 2048
 #: Band keys that one task searches for repeated ones at a time.
 BUCKET_KEYS = 1 << 20
 #: Bytes of text handled at a time, and shingles.
@@ -35,7 +39,8 @@ MIX = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6
 def normal_lines(text: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """All lines of the texts, in lower case with single spaces between words, and the offsets of the texts in them."""
     lists = pc.split_pattern(text, "\n")
-    lines = pc.ascii_trim_whitespace(pc.replace_substring_regex(pc.utf8_lower(lists.flatten()), r"[\s\v]+", " "))
+    # single spaces are passed over, as most of them are right already
+    lines = pc.ascii_trim_whitespace(pc.replace_substring_regex(pc.utf8_lower(lists.flatten()), r"[\s\v]{2,}|[\t\r\f\v]", " "))
     offsets = lists.offsets.to_numpy().astype(np.int64)
     return lines, offsets - offsets[0]
 
@@ -56,44 +61,68 @@ def shingles(lines: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return _mixed(rolled[spread(np.cumsum(length) - length, count)]), count
 
 
+def _shingle_sets(lines: pa.Array) -> np.ndarray:
+    """The different shingles of up to 65,536 lines, each as the line's number in 16 bits and the hash in 48, sorted."""
+    found, count = shingles(lines)
+    line = np.repeat(np.arange(len(lines), dtype=np.uint64), count) << np.uint64(48)
+    found = np.sort(line | (found >> np.uint64(16)))  # many times faster than np.unique
+    return found[np.append(True, found[1:] != found[:-1])[: len(found)]]
+
+
 def similarities(left: pa.Array, right: pa.Array) -> np.ndarray:
     """Jaccard similarity of the shingle sets of up to 65,536 pairs of lines; each line has a shingle."""
-    sets = []
-    for lines in (left, right):
-        found, count = shingles(lines)
-        pair = np.repeat(np.arange(len(lines), dtype=np.uint64), count) << np.uint64(48)
-        found = np.sort(pair | (found >> np.uint64(16)))  # many times faster than np.unique
-        sets.append(found[np.append(True, found[1:] != found[:-1])[: len(found)]])
-    found = np.sort(np.concatenate(sets))
+    found = np.sort(np.concatenate([_shingle_sets(left), _shingle_sets(right)]))
     sizes, both = (np.bincount((x >> np.uint64(48)).astype(np.int64), minlength=len(left)) for x in (found, found[1:][found[1:] == found[:-1]]))
     return both / np.maximum(sizes - both, 1)
 
 
+def shingle_maps(lines: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """A map of MAP_WORDS numbers for each of up to 65,536 lines, and the size of its shingle set.
+
+    Every shingle of the set flips one bit. Those that two lines share flip the same
+    bits, so the maps differ in no more bits than the sets differ in shingles.
+    """
+    found, bits = _shingle_sets(lines), 64 * MAP_WORDS
+    line = (found >> np.uint64(48)).astype(np.int64)
+    flips = np.bincount(line * bits + (found % np.uint64(bits)).astype(np.int64), minlength=len(lines) * bits)
+    maps = np.packbits((flips & 1).astype(np.uint8)).view(np.uint64).reshape(-1, MAP_WORDS)
+    return maps, np.bincount(line, minlength=len(lines))
+
+
+def may_be_alike(similarity: float) -> str:
+    """A condition on the columns ``map_0, map_1, ..., size`` of two lines ``_a`` and ``_b`` that all lines at ``similarity`` meet.
+
+    Sets of x and y shingles at similarity s differ in (1 - s) / (1 + s) * (x + y) shingles.
+    """
+    apart = " + ".join(f"bit_count(map_{i}_a ^ map_{i}_b)" for i in range(MAP_WORDS))
+    return f"{apart} <= {(1 - similarity) / (1 + similarity) + 1e-9:.12f}D * (size_a + size_b)"
+
+
 def band_keys(lines: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The keys of each line's bands and its sketch (a row for each line that has shingles), and the number of shingles of all lines.
 
     The sketch holds one bit of every MinHash value, in two numbers.
     """
-    found, count = shingles(lines)
-    some = count[count > 0]
-    low = (found >> np.uint64(32)).astype(np.uint32)
-    keys, ends, draw = np.zeros((len(some), BANDS), np.uint64), np.cumsum(some), np.random.default_rng(1)
-    sketches = np.zeros((len(some), 2), np.uint64)
+    count = np.maximum(pc.utf8_length(lines).to_numpy().astype(np.int64) - SHINGLE_CHARS + 1, 0)
+    lines, some = lines.filter(pa.array(count > 0)), count[count > 0]
+    ends, draw = np.cumsum(some), np.random.default_rng(1)
+    least = np.empty((BANDS, BAND_VALUES, len(some)), np.uint32)
     drawn = draw.integers(0, 2**32, (BANDS, BAND_VALUES), np.uint32) | np.uint32(1)
     first = 0
     while first < len(some):  # in parts that fit the processor's cache
         start = ends[first] - some[first]
         last = max(int(np.searchsorted(ends, start + CACHED)), first + 1)
-        part, starts = low[start : ends[last - 1]], ends[first:last] - some[first:last] - start
-        turned = np.empty_like(part)
-        for band in range(BANDS):
-            for value, factor in enumerate(drawn[band]):
-                least = np.minimum.reduceat(np.multiply(part, factor, out=turned), starts)
-                keys[first:last, band] = _mixed(keys[first:last, band] + MIX[1] * least + np.uint64(band + 1))
-                bit = _mixed(least.astype(np.uint64)) >> np.uint64(40) & np.uint64(1)
-                sketches[first:last, band % 2] |= bit << np.uint64(band // 2 * BAND_VALUES + value)
+        part = (shingles(lines.slice(first, last - first))[0] >> np.uint64(32)).astype(np.uint32)
+        starts, turned = ends[first:last] - some[first:last] - start, np.empty_like(part)
+        for place in np.ndindex(drawn.shape):
+            np.minimum.reduceat(np.multiply(part, drawn[place], out=turned), starts, out=least[place][first:last])
         first = last
-    return keys, sketches, count
+    keys, sketches = np.zeros((BANDS, len(some)), np.uint64), np.zeros((2, len(some)), np.uint64)
+    for band, value in np.ndindex(drawn.shape):
+        found = least[band, value].astype(np.uint64)
+        keys[band] = _mixed(keys[band] + MIX[1] * found + np.uint64(band + 1))
+        sketches[band % 2] |= (_mixed(found) >> np.uint64(40) & np.uint64(1)) << np.uint64(band // 2 * BAND_VALUES + value)
+    return np.ascontiguousarray(keys.T), np.ascontiguousarray(sketches.T), count
 
 
 def most_apart(similarity: float) -> int:
@@ -209,8 +238,19 @@ def repeated_lines(docs: DataFrame, similarity: float = 0.8, id_column: str = "d
 
         return pairs.mapInArrow(alike, "a long, b long")
 
+    def mapped(nodes: DataFrame) -> DataFrame:
+        def draw(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for rows, text in text_slices([batch.slice(i, MAP_LINES) for i in range(0, len(batch), MAP_LINES)], "line", SLICE):
+                    maps, sizes = shingle_maps(text)
+                    yield pa.RecordBatch.from_arrays([rows.column("line_key"), pa.array(sizes), *(pa.array(x) for x in maps.view(np.int64).T)], names)
+
+        names = ["node", "size", *(f"map_{i}" for i in range(MAP_WORDS))]
+        texts = written.join(nodes.withColumnRenamed("node", "line_key"), "line_key", "left_semi")
+        return texts.mapInArrow(draw, ", ".join(f"{name} long" for name in names))
+
     possible = f"bit_count(even_a ^ even_b) + bit_count(odd_a ^ odd_b) <= {most_apart(similarity)}"
-    groups = linked_groups(shared, ["band"], verify, ["others", "even", "odd"], possible, "others").withColumnRenamed("node", "line_key")
+    groups = linked_groups(shared, ["band"], verify, ["others", "even", "odd"], possible, "others", mapped, may_be_alike(similarity)).withColumnRenamed("node", "line_key")
     first = lines.groupBy("line_key").agg(F.count("*").alias("n"), F.min(F.struct("doc", "line_no")).alias("first")).join(groups, "line_key", "left")
     first = stored(first.filter("n > 1 or component is not null").withColumn("group", F.coalesce("component", "line_key")), "first-lines")
     kept = first.groupBy("group").agg(F.sum("n").alias("n"), F.min("first").alias("kept")).filter("n > 1")

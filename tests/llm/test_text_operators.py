@@ -300,6 +300,26 @@ def test_sketches_tell_unlike_lines_apart():
     assert not apart(one, three).any()
 
 
+def test_lines_that_share_a_passage_are_not_paired(spark):
+    """Made-up lines that agree in two thirds of their shingles, and edited copies: only pairs that are alike are left to compare."""
+    import pyarrow as pa
+
+    rng = random.Random(4)
+    text = lambda n: " ".join("".join(rng.choices("abcdefghi", k=rng.randint(3, 9))) for _ in range(n))
+    passage = text(40)
+    lines = [f"{passage} {text(10)}" for _ in range(60)]
+    lines += [line[:-9] + "xyz" + line[-6:] for line in lines[:20]] + ["aaaaaa", "aaaaaaaaa", "abcdefgh"]
+    maps, sizes = line_dedup.shingle_maps(pa.array(lines))
+    columns = ["node", "size", *(f"map_{i}" for i in range(line_dedup.MAP_WORDS))]
+    rows = spark.createDataFrame([(i, int(n), *map(int, x)) for i, (n, x) in enumerate(zip(sizes, maps.view(np.int64)))], ", ".join(f"{c} long" for c in columns))
+    one, two = (rows.toDF(*(f"{c}_{x}" for c in columns)) for x in "ab")
+    left = {(r.node_a, r.node_b) for r in one.join(two, F.expr(f"node_a < node_b and {line_dedup.may_be_alike(0.8)}")).collect()}
+    sets = [{x[i : i + 5] for i in range(len(x) - 4)} for x in lines]
+    assert list(sizes) == [len(x) for x in sets]
+    alike = {(a, b) for b in range(len(lines)) for a in range(b) if len(sets[a] & sets[b]) >= 0.8 * len(sets[a] | sets[b])}
+    assert len(alike) == 21 and alike == left
+
+
 def test_lines_are_compared_in_all_their_characters(spark):
     """Made-up lines: a letter changed within a word, long numbers that differ at the end, short and blank lines."""
     edited = "considerable improvements throughout several neighbouring municipalities"
