@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from changeflow.functions.envelope import change_events, image_id
+from changeflow.functions.envelope import change_events, image_id, may_have_op
 from changeflow.functions.scalars import json_int
 from changeflow.operators.windows import event_watermark
 
@@ -20,7 +20,8 @@ def orders_after_signup(records: DataFrame, out: str, checkpoint: str, customers
     less ``late``. What can no longer match leaves the state.
     """
     def created(topic: str, names: dict[str, Column], time: str) -> DataFrame:
-        events = change_events(records.where(F.col("topic") == topic), images=True, source=True).where("op = 'c' and event_time is not null and lsn is not null")
+        inserts = records.where((F.col("topic") == topic) & may_have_op(F.col("value"), "c"))
+        events = change_events(inserts, images=True, source=True).where("op = 'c' and event_time is not null and lsn is not null")
         rows = events.select(*(c.alias(n) for n, c in names.items()), F.col("event_time").alias(time)).where(F.col(next(iter(names))).isNotNull())
         # copies carry one time, which lets the state forget them
         return event_watermark(rows, time, late).dropDuplicates([*list(names)[:2], time])

@@ -71,6 +71,21 @@ def test_signups_meet_their_orders_in_any_split(spark, workdir):
     assert len(got) == len(set(got)) and set(got) == want
 
 
+def test_records_without_an_insert_are_not_parsed(spark, workdir, capsys):
+    """Made-up records, some broken: an operation code may be escaped; what has none is left out before the parser."""
+    rows = [change(op, None, {"id": i}, i, HOUR) for i, op in enumerate("ccur")]
+    rows[1] = (*rows[1][:1], rows[1][1].replace(b'"c"', b'"\\u0063"'), *rows[1][2:])
+    rows += [change("c", None, {"id": 10 + i, "purchaser": i}, 10 + i, HOUR, ORDERS_TOPIC) for i in range(4)] + [record(None), record("not json"), record('"c"')]
+    spark.createDataFrame(rows, RECORD_SCHEMA).write.parquet(f"{workdir}/log")
+    query = signups.orders_after_signup(change_stream_source(spark, f"{workdir}/log"), f"{workdir}/out", f"{workdir}/checkpoint", trigger={"availableNow": True})
+    run_to_completion(query)
+    assert sorted((r.customer_id, r.order_id) for r in spark.read.parquet(f"{workdir}/out").collect()) == [(0, 10), (1, 11)]
+    query.explain(extended=True)
+    plan = capsys.readouterr().out.partition("== Analyzed")[2].partition("== Optimized")[0]
+    steps = [line for line in plan.splitlines() if "Generate explode" in line or "Filter" in line and "contains(" in line]
+    assert ["Generate" in line for line in steps] == [True, False] * 2
+
+
 def test_open_and_closed_windows_are_all_windows(spark, sf001):
     closed = {(r.window.start, r["count"]) for r in streams.insert_counts_to_store(spark, sf001).collect()}
     still = {(r.window_start, r["count"]) for r in streams.open_window_report(spark, sf001).collect()}
