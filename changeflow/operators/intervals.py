history_overlap_join: compare the intervals of most products without bins

Symptom: The query shuffled about twice as much as it reads.
Evidence: To find overlaps, each interval was copied up to a dozen times for a tree of bins and shuffled in both directions. Half of the products have at most 55 intervals, which don't need bins.
Fix: Keys with up to 1,000 intervals are joined as they are, each interval shuffled once. Only keys with more go through the bins. The rows are the same.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 430 -> 381 s, shuffle 0.77 -> 0.22 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.17 GB, longest task 16 -> 15 s, peak JVM execution memory of a task 176 -> 71 MB; at 6 GB of input CPU 1176 -> 896 s, shuffle 4.59 -> 1.30 GB, spill 0.00 -> 0.00 GB, read 1.16 -> 0.99 GB, longest task 39 -> 38 s, peak JVM execution memory of a task 252 -> 134 MB; with hot keys, at 1 GB of input CPU 508 -> 372 s, shuffle 0.77 -> 0.22 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.17 GB, longest task 19 -> 16 s, peak JVM execution memory of a task 176 -> 71 MB.

@@ -6,6 +6,9 @@ bins, and the bins into a binary tree: an interval is filed under the few nodes
 that cover it exactly, and a start looks at the nodes above its bin. That makes an
 equality join, without comparing every pair and without a row for each bin of a
 long interval.
+
+That takes a dozen rows for one interval, which only keys with many intervals repay.
+The intervals of other keys are compared with each other, each shuffled once.
 """
 
 from __future__ import annotations
@@ -15,6 +18,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from changeflow.session import write_table
+
 
 def _node(level: int, place: Column) -> Column:
     return F.struct(F.lit(level).alias("level"), place.alias("place"))
@@ -30,28 +35,42 @@ def _covering(first: Column, last: Column, levels: int) -> Column:
     return F.array_compact(F.array(*nodes))
 
 
-def overlapping(left: DataFrame, right: DataFrame, on: Sequence[str], start: str, end: str, levels: int = 8) -> DataFrame:
+def _pairs(left: DataFrame, right: DataFrame, keys: Sequence[str], condition: Column) -> DataFrame:
+    """Rows with equal ``keys`` that meet a condition on ``left.`` and ``right.`` columns, as structs without ``_node``."""
+    equal = [F.col(f"left.{key}") == F.col(f"right.{key}") for key in keys]
+    packed = [F.struct(*[F.col(f"{name}.{c}") for c in rows.columns if c != "_node"]).alias(name) for name, rows in (("left", left), ("right", right))]
+    return left.alias("left").join(right.alias("right"), [*equal, condition]).select(*packed)
+
+
+def overlapping(left: DataFrame, right: DataFrame, on: Sequence[str], start: str, end: str, levels: int = 8, few: int = 1000) -> DataFrame:
     """Pairs ``(left, right)`` of rows, as structs, that agree in ``on`` and whose intervals overlap.
 
     An interval holds the integers from ``start`` up to, but not including,
     ``end``; a null end leaves it open. Both tables are read several times, so
-    pass stored ones. ``levels`` sets the number of bins, 2 to that power; it
-    changes speed, never results.
+    pass stored ones. Only keys with more than ``few`` intervals use bins;
+    ``levels`` sets their number, 2 to that power. Both change speed, never results.
     """
-    bounds = left.select(start).unionByName(right.select(start)).agg(F.min(start), F.max(start)).first()
-    low, high = bounds if bounds[0] is not None else (0, 0)
+    first, last = F.col(start), F.col(end)
+    left, right = (rows.where(first.isNotNull() & (last.isNull() | (last > first))) for rows in (left, right))
+    keys = left.select(*on, start).unionByName(right.select(*on, start)).groupBy(*on).agg(
+        F.count("*").alias("_rows"), F.min(start).alias("_low"), F.max(start).alias("_high"))
+    crowded = write_table(keys.where(F.col("_rows") > few), "crowded-keys")
+    low, high = crowded.agg(F.min("_low"), F.max("_high")).first()
+    ends_after = lambda holder, point: F.col(f"{holder}.{end}").isNull() | (F.col(f"{point}.{start}") < F.col(f"{holder}.{end}"))
+    both = ends_after("left", "right") & ends_after("right", "left")
+    if low is None:
+        return _pairs(left, right, on, both)
+
+    part = lambda rows, how: rows.join(crowded.select(*on), [*on], how).select(*rows.columns)
+    compared = _pairs(part(left, "left_anti"), part(right, "left_anti"), on, both)
+    left, right = part(left, "left_semi"), part(right, "left_semi")
     width = (high - low) // (1 << levels) + 1
     bin_of = lambda value: F.call_function("div", value - F.lit(low), F.lit(width)).cast("bigint")
-
-    def holds(holders: DataFrame, points: DataFrame, names: tuple[str, str], same_start: bool) -> DataFrame:
-        inner_end = F.least(F.coalesce(F.col(end), F.lit(high + 1)), F.lit(high + 1)) - 1
-        filed = holders.where(F.col(end).isNull() | (F.col(end) > F.col(start))).select(
-            *on, F.struct(*holders.columns).alias(names[0]), F.explode(_covering(bin_of(F.col(start)), bin_of(inner_end), levels)).alias("_node"))
-        above = F.array(*[_node(level, F.shiftright(bin_of(F.col(start)), level)) for level in range(levels + 1)])
-        looked_up = points.where(F.col(end).isNull() | (F.col(end) > F.col(start))).select(
-            *on, F.struct(*points.columns).alias(names[1]), F.explode(above).alias("_node"))
-        point, first, last = F.col(f"{names[1]}.{start}"), F.col(f"{names[0]}.{start}"), F.col(f"{names[0]}.{end}")
-        inside = (first <= point if same_start else first < point) & (last.isNull() | (point < last))
-        return filed.join(looked_up, [*on, "_node"]).where(inside).select("left", "right")
-
-    return holds(right, left, ("right", "left"), True).unionByName(holds(left, right, ("left", "right"), False))
+    inner_end = F.least(F.coalesce(last, F.lit(high + 1)), F.lit(high + 1)) - 1
+    filed = lambda rows: rows.withColumn("_node", F.explode(_covering(bin_of(first), bin_of(inner_end), levels)))
+    above = F.array(*[_node(level, F.shiftright(bin_of(first), level)) for level in range(levels + 1)])
+    looked_up = lambda rows: rows.withColumn("_node", F.explode(above))
+    nodes, left_start, right_start = [*on, "_node"], F.col(f"left.{start}"), F.col(f"right.{start}")
+    return compared.unionByName(
+        _pairs(looked_up(left), filed(right), nodes, (right_start <= left_start) & ends_after("right", "left"))).unionByName(
+        _pairs(filed(left), looked_up(right), nodes, (left_start < right_start) & ends_after("left", "right")))

@@ -73,8 +73,8 @@ def test_tables_gain_columns_and_further_tables(spark, workdir):
         ("stock", "1,7"): ({"warehouse_id": "1", "product_id": "7", "quantity": "5"}, 4)}
 
 
-@pytest.mark.parametrize("levels", [0, 3, 8])
-def test_overlapping_intervals_meet_once(spark, levels):
+@pytest.mark.parametrize(("levels", "few"), [(0, 0), (3, 0), (8, 0), (8, 50), (8, 1000)])
+def test_overlapping_intervals_meet_once(spark, levels, few):
     """One hot key, open, empty and equal intervals, and starts beyond what a double holds exactly."""
     rng = random.Random(levels)
 
@@ -83,16 +83,25 @@ def test_overlapping_intervals_meet_once(spark, levels):
         for i in range(n):
             start = (1 << 60) + rng.randint(0, 60)
             out.append((rng.choice([1, 1, 1, 2, None]), i, start, rng.choice([None, start, start + rng.randint(1, 50)])))
-        return out
+        return [*out, (1, n, None, None)]
 
     left, right = rows(80), rows(70)
     want = sorted((a[1], b[1]) for a in left for b in right
-                  if a[0] is not None and a[0] == b[0] and max(a[2], b[2]) < min(a[3] or 1 << 62, b[3] or 1 << 62))
+                  if None not in (a[0], a[2], b[2]) and a[0] == b[0] and max(a[2], b[2]) < min(a[3] or 1 << 62, b[3] or 1 << 62))
     table = lambda data: spark.createDataFrame(data, "k int, n int, since bigint, until bigint")
-    got = overlapping(table(left), table(right), ["k"], "since", "until", levels).selectExpr("left.n a", "right.n b").collect()
+    got = overlapping(table(left), table(right), ["k"], "since", "until", levels, few).selectExpr("left.n a", "right.n b").collect()
     assert sorted(map(tuple, got)) == want
 
 
 def test_no_intervals_give_no_pairs(spark):
     empty = spark.createDataFrame([], "k int, since bigint, until bigint")
     assert overlapping(empty, empty, ["k"], "since", "until").count() == 0
+
+
+def test_only_crowded_keys_multiply_their_intervals(spark):
+    """Made-up intervals: one key has many, the others have a few each, which are shuffled as they are."""
+    rows = spark.range(3000).selectExpr("if(id < 2000, 0, id % 100) k", "id since", "id + 5 until")
+    quiet = rows.where("k > 0")
+    plan = lambda table: overlapping(table, table, ["k"], "since", "until")._jdf.queryExecution().optimizedPlan().toString()
+    assert "Generate explode" not in plan(quiet) and plan(rows).count("Generate explode") == 4
+    assert overlapping(rows, rows, ["k"], "since", "until").count() == 3000 + 2 * sum(2001 - i for i in range(1, 5))
