customer_order_totals: derive the changes of a micro-batch once

Symptom: Each micro-batch worked out its changed orders and customers several times, and read the stored orders again each time.
Evidence: Choosing the slots to rewrite and merging into them each computed the same changes. Over 0.03 GB of input the query read 526,159 rows, where 357,660 come from the log.
Fix: The latest effects on both tables are computed in one pass and kept for the length of the merge, instead of all decoded events. So are the differences in the orders. Accounts are put together by one join instead of two. The documents are the same.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 501 -> 560 s, shuffle 0.25 -> 0.27 GB, spill 0.00 -> 0.00 GB, read 6.47 -> 0.56 GB, longest task 25 -> 24 s, peak JVM execution memory of a task 140 -> 117 MB; at 6 GB of input CPU 1490 -> 1483 s, shuffle 1.53 -> 1.51 GB, spill 0.00 -> 0.00 GB, read 38.82 -> 3.36 GB, longest task 51 -> 58 s, peak JVM execution memory of a task 252 -> 235 MB; with hot keys, at 1 GB of input CPU 487 -> 557 s, shuffle 0.25 -> 0.27 GB, spill 0.00 -> 0.00 GB, read 6.47 -> 0.56 GB, longest task 22 -> 28 s, peak JVM execution memory of a task 140 -> 117 MB.

@@ -15,6 +15,8 @@ from changeflow.streaming.tables import KeyedTable
 
 CUSTOMER = ["first_name", "last_name", "email"]
 ORDER = ["purchaser", "quantity", "order_date"]
+#: Holds for the days that are kept: what sums to nothing has left.
+COUNTS = "orders <> 0 or units <> 0"
 
 
 def _orders(root: str, slots: int) -> KeyedTable:
@@ -43,20 +45,32 @@ def customer_order_totals(records: DataFrame, root: str, checkpoint: str, custom
 
     def merge(batch: DataFrame, epoch: int) -> None:
         spark, stored, accounts = batch.sparkSession, _orders(root, slots), _accounts(root, slots)
-        batch = batch.persist()
+        # slots are chosen before they are merged, so what both steps use is kept
+        latest = _latest_effects(batch, {customers: CUSTOMER, orders: ORDER}).persist()
         try:
-            changed = latest_state(row_effects(batch.where(F.col("topic") == orders), ORDER), columns=ORDER)
+            changed = latest.where(F.col("topic") == orders).select("id", "lsn", "is_set", *ORDER)
             touched = stored.merge(changed, epoch, lambda rows: merge_state(rows, changed, columns=ORDER))
-            differences = _differences(stored.read(spark, epoch, touched), stored.read(spark, epoch + 1, touched))
-            rows = latest_state(row_effects(batch.where(F.col("topic") == customers), CUSTOMER), columns=CUSTOMER)
-            ids = rows.select("id").unionByName(differences.select("id"))
-            accounts.merge(ids, epoch, lambda held: _merged_accounts(held, rows, differences))
+            differences = _differences(stored.read(spark, epoch, touched), stored.read(spark, epoch + 1, touched)).persist()
+            try:
+                rows = latest.where(F.col("topic") == customers).select("id", "lsn", "is_set", *CUSTOMER)
+                ids = rows.select("id").unionByName(differences.select("id"))
+                accounts.merge(ids, epoch, lambda held: _merged_accounts(held, rows, differences))
+            finally:
+                differences.unpersist()
         finally:
-            batch.unpersist()
+            latest.unpersist()
 
     return batch_sink(events, merge, checkpoint, trigger=trigger)
 
 
+def _latest_effects(events: DataFrame, tables: dict[str, list[str]]) -> DataFrame:
+    """The latest effect on each row, by topic; ``tables`` names the columns that each topic's rows have."""
+    columns = [c for names in tables.values() for c in names]
+    own = [F.when(F.col("topic") == topic, F.col(c)).alias(c) for topic, names in tables.items() for c in names]
+    effects = row_effects(events, columns, keep=["topic"]).select("topic", "id", "lsn", "is_set", *own)
+    return latest_state(effects, ["topic", "id"], columns)
+
+
 def _differences(old: DataFrame, new: DataFrame) -> DataFrame:
     """``id, order_date, orders, units``: by how much the orders of each purchaser and date changed."""
     def signed(rows: DataFrame, sign: int) -> DataFrame:
@@ -64,21 +78,21 @@ def _differences(old: DataFrame, new: DataFrame) -> DataFrame:
             json_int(F.col("purchaser")).alias("id"), json_int(F.col("order_date")).try_cast("int").alias("order_date"),
             F.lit(sign).cast("bigint").alias("orders"), (sign * F.coalesce(json_int(F.col("quantity")), F.lit(0))).alias("units"))
 
-    return _summed(signed(old, -1).unionByName(signed(new, 1)).where(F.col("id").isNotNull()))
+    return _summed(signed(old, -1).unionByName(signed(new, 1)).where(F.col("id").isNotNull())).where(COUNTS)
 
 
 def _summed(days: DataFrame) -> DataFrame:
-    sums = days.groupBy("id", "order_date").agg(F.sum("orders").alias("orders"), F.sum("units").alias("units"))
-    return sums.where("orders <> 0 or units <> 0")
+    return days.groupBy("id", "order_date").agg(F.sum("orders").alias("orders"), F.sum("units").alias("units"))
 
 
 def _merged_accounts(held: DataFrame, rows: DataFrame, differences: DataFrame) -> DataFrame:
     customers = merge_state(held.where(F.col("lsn").isNotNull()), rows, columns=CUSTOMER)
-    days = _summed(held.select("id", F.inline("days")).unionByName(differences))
+    # an id without any orders keeps a row, with an empty list
+    days = _summed(held.select("id", F.inline_outer("days")).unionByName(differences))
     # a customer has one entry for each date with orders, however many orders there are
-    days = days.groupBy("id").agg(F.collect_list(F.struct("order_date", "orders", "units")).alias("days"))
-    known = held.select("id").unionByName(rows.select("id")).unionByName(differences.select("id")).distinct()
-    return known.join(customers, "id", "left").join(days, "id", "left").select(
+    entry = F.when(F.expr(COUNTS), F.struct("order_date", "orders", "units"))
+    days = days.groupBy("id").agg(F.collect_list(entry).alias("days"))
+    return customers.join(days, "id", "full").select(
         "id", "lsn", F.coalesce("is_set", F.lit(False)).alias("is_set"), *CUSTOMER, F.coalesce("days", F.array()).alias("days"))
 
 

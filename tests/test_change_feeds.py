@@ -79,6 +79,25 @@ def test_order_totals_follow_every_change(spark, workdir):
     assert run() == want
 
 
+def test_order_totals_derive_changes_once(spark, workdir, monkeypatch):
+    """Made-up changes: choosing slots and merging them share their work; an account without customer and orders stays readable."""
+    log, root, plans, merge = f"{workdir}/log", f"{workdir}/totals", [], totals.KeyedTable.merge
+
+    def watched(table, changes, epoch, change):
+        plans.append(changes._jdf.queryExecution().optimizedPlan().toString())
+        return merge(table, changes, epoch, change)
+
+    monkeypatch.setattr(totals.KeyedTable, "merge", watched)
+    order = {"id": 1, "order_date": 100, "purchaser": 5, "quantity": 2}
+    customer = {"id": 6, "first_name": "a", "email": None}
+    for i, rows in enumerate([[change("c", None, order, 1, ORDERS_TOPIC)], [change("d", order, None, 2, ORDERS_TOPIC)], [change("c", None, customer, 3), record(None), record("not json")]]):
+        write_files(spark, log, rows, 1, first=i)
+        stream = change_stream_source(spark, log, recursiveFileLookup="true")
+        run_to_completion(totals.customer_order_totals(stream, root, f"{root}/checkpoint", trigger=ONCE))
+    assert [tuple(r) for r in totals.read_order_totals(spark, root).collect()] == [(6, "a", None, None, 0, 0, None)]
+    assert len(plans) == 6 and not [plan for plan in plans if " Aggregate [" in f" {plan}"]
+
+
 def test_a_merge_that_is_run_again_changes_nothing(spark, workdir):
     table = totals.KeyedTable(f"{workdir}/table", "id bigint, n bigint", ["id"], 3)
     add = lambda new: lambda rows: rows.unionByName(new).groupBy("id").agg(F.sum("n").alias("n"))
